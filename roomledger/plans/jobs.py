@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.operators import cleaning, lookup, reports, revenue
+from roomledger.operators import approx, cleaning, identity, insights, lookup, reconcile, reports, revenue, risk, trends
 from roomledger.plans.context import VenueData
 from roomledger.sources.sinks import publish_report
 
@@ -301,3 +301,181 @@ def mask_revenue(
         "total_bookings",
         "total_players",
     )
+
+
+# --- reconciliation -------------------------------------------------------------
+
+
+def drop_cross_source_duplicates(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till lines left after removing payments also keyed in as bookings."""
+    d = VenueData(spark, data_dir, rules)
+    return reconcile.drop_cross_source_duplicates(d.raw.on_site_payments, d.clean_bookings).select(
+        "date", "item", "net_sales", "customer_name", "transaction_id"
+    )
+
+
+def split_multi_site_bookings(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Bookings with shared payments split across sites by weight."""
+    d = VenueData(spark, data_dir, rules)
+    return reconcile.split_multi_site_bookings(d.corrected_bookings, d.raw.booking_shares).select(
+        "booking_number", "part", "location", "total_net", "corrected_total_net"
+    )
+
+
+def match_custom_amounts(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Custom-amount till lines tied to the nearest scheduled event."""
+    d = VenueData(spark, data_dir, rules)
+    return reconcile.match_custom_amounts(d.raw.on_site_payments, d.raw.event_calendar, rules)
+
+
+def infer_device_location(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Likely site of each till device from the room items it sold."""
+    d = VenueData(spark, data_dir, rules)
+    return reconcile.infer_device_location(d.raw.on_site_payments, d.room_lookup, rules, small=d.small_config)
+
+
+def attribution_quality(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """How well till lines can be placed at a site."""
+    return reconcile.attribution_quality(VenueData(spark, data_dir, rules).assigned_sales, rules)
+
+
+def customer_list_reconciliation(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Platform customer counts against the exported bookings."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.customer_list_reconciliation(d.raw.customer_list, d.clean_bookings, rules)
+
+
+def daily_revenue_reconciliation(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Recorded against corrected revenue of both feeds per day and site."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.daily_revenue_reconciliation(d.corrected_bookings, d.assigned_sales)
+
+
+# --- operational breakdowns -------------------------------------------------------
+
+
+def party_size_distribution(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Players per live booking by room category and site."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.party_size_distribution(
+        d.corrected_bookings, d.raw.booking_categories, rules, small=d.small_config
+    )
+
+
+def hourly_demand(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Live bookings and players by site, weekday and hour."""
+    return insights.hourly_demand(VenueData(spark, data_dir, rules).corrected_bookings, rules)
+
+
+def booking_lead_time(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Lead time between entering a booking and the visit."""
+    return insights.booking_lead_time(VenueData(spark, data_dir, rules).clean_bookings)
+
+
+def room_utilization(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Live bookings per open day of each room and month."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.room_utilization(d.clean_bookings, d.raw.room_active_periods, rules, small=d.small_config)
+
+
+def item_sales_by_month(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till sales per item and month."""
+    return insights.item_sales_by_month(VenueData(spark, data_dir, rules).corrected_sales)
+
+
+def device_activity(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till activity per device and month."""
+    return insights.device_activity(VenueData(spark, data_dir, rules).corrected_sales)
+
+
+def transaction_baskets(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """One summary row per till transaction."""
+    return insights.transaction_baskets(VenueData(spark, data_dir, rules).assigned_sales)
+
+
+def coupon_and_promotion_usage(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Bookings and revenue with and without coupons and promotions."""
+    return insights.coupon_and_promotion_usage(VenueData(spark, data_dir, rules).corrected_bookings, rules)
+
+
+def cancellation_rates_by_room(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Cancellation and no-show rates per room and period."""
+    return insights.cancellation_rates_by_room(VenueData(spark, data_dir, rules).clean_bookings, rules)
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Lifetime visits, bookings and revenue per guest e-mail."""
+    return insights.customer_lifetime_summary(VenueData(spark, data_dir, rules).corrected_bookings, rules)
+
+
+def site_scorecard(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Revenue, live bookings and players per site and period."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.site_scorecard(d.corrected_bookings, d.assigned_sales, rules)
+
+
+# --- trends -------------------------------------------------------------------------
+
+
+def period_revenue_change(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Current against prior twelve months, per site and overall."""
+    d = VenueData(spark, data_dir, rules)
+    return trends.period_revenue_change(trends.revenue_amounts(d.corrected_bookings, d.assigned_sales), rules)
+
+
+def popularity_revenue_correlation(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Correlation of room bookings and revenue per period."""
+    return trends.popularity_revenue_correlation(room_performance_frame(VenueData(spark, data_dir, rules)))
+
+
+def month_over_month(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Month-on-month change of the monthly report."""
+    return trends.month_over_month(monthly_performance_frame(VenueData(spark, data_dir, rules)))
+
+
+def year_over_year(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Year-on-year change of the monthly report."""
+    return trends.year_over_year(monthly_performance_frame(VenueData(spark, data_dir, rules)))
+
+
+def seasonality(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Calendar months ranked by typical revenue."""
+    return trends.seasonality(monthly_performance_frame(VenueData(spark, data_dir, rules)))
+
+
+def quarterly_location_trend(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Quarterly revenue per site with change, rank and run of falls."""
+    return trends.quarterly_location_trend(location_performance_frame(VenueData(spark, data_dir, rules)), rules)
+
+
+def rank_rooms(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Rooms ranked by revenue and bookings within each period."""
+    return trends.rank_rooms(room_performance_frame(VenueData(spark, data_dir, rules)))
+
+
+# --- approximate aggregates, identity and risk ----------------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Approximate distinct guests per month and site."""
+    return approx.approx_monthly_customers(VenueData(spark, data_dir, rules).clean_bookings, rules)
+
+
+def approx_booking_value_quantiles(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Approximate median and 90th percentile of booking value per room and period."""
+    return approx.approx_booking_value_quantiles(VenueData(spark, data_dir, rules).corrected_bookings, rules)
+
+
+def approx_top_items(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till items with at least one percent of lines."""
+    return approx.approx_top_items(VenueData(spark, data_dir, rules).raw.on_site_payments)
+
+
+def guest_identity_clusters(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Bookings grouped into guests through shared e-mail or phone."""
+    return identity.guest_identity_clusters(VenueData(spark, data_dir, rules).clean_bookings, rules)
+
+
+def cancellation_risk_scores(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Cancellation risk of bookings visiting after the analysed span."""
+    return risk.cancellation_risk_scores(VenueData(spark, data_dir, rules).clean_bookings, rules=rules)
