@@ -28,6 +28,16 @@ class VenueData:
         self.rules = rules
         self.raw = VenueTables(spark, data_dir)
 
+    def with_frames(self, **frames: DataFrame) -> "VenueData":
+        """A copy whose named prepared frames are replaced, for example by
+        tables already written; the other frames are derived as usual."""
+        copy = VenueData(self.spark, self.data_dir, self.rules)
+        for name, frame in frames.items():
+            if not isinstance(getattr(type(copy), name, None), cached_property):
+                raise AttributeError(f"VenueData has no prepared frame {name!r}")
+            vars(copy)[name] = frame
+        return copy
+
     @cached_property
     def small_config(self) -> bool:
         """Whether the room configuration tables are within the broadcast bound."""

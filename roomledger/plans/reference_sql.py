@@ -363,3 +363,354 @@ SELECT month,
        total_bookings, total_players
 FROM monthly
 """
+
+UPSERT_BOOKING_EXPORTS = _BASE + """
+SELECT booking_number, start_time, escape_room, status, total_net, total_paid, total_due, exported_at FROM cb
+"""
+
+STREAM_BOOKING_INGEST = _BASE + """
+SELECT booking_number, start_time, escape_room, status, total_net, total_paid, exported_at FROM cb
+"""
+
+STREAM_ON_SITE_INGEST = _BASE + """
+SELECT date, item, count, net_sales, transaction_id, device_id, corrected_total_net, is_mapped, location
+FROM assigned
+"""
+
+STREAM_MONTHLY_SITE_REVENUE = _BASE + """
+SELECT CAST(date_trunc('month', date) AS TIMESTAMP) AS month, location,
+       CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(count) AS BIGINT) AS units
+FROM assigned GROUP BY ALL
+"""
+
+REFRESH_REPORTS = _BASE + """
+SELECT 'clean_bookings' AS name, CAST(count(*) AS BIGINT) AS n_rows FROM cb
+UNION ALL SELECT 'room_lookup', count(*) FROM lookup
+UNION ALL SELECT 'clean_on_site_payments', count(*) FROM on_site_payments
+UNION ALL SELECT 'monthly_performance', count(*) FROM monthly
+UNION ALL SELECT 'location_performance', count(*) FROM b_site JOIN s_site USING (month)
+UNION ALL SELECT 'room_performance', count(*) FROM room_b
+    WHERE escape_room IN (SELECT escape_room FROM booking_categories WHERE booking_category = 'Escape Room')
+"""
+
+DROP_CROSS_SOURCE_DUPLICATES = _BASE + """
+, bk AS (
+    SELECT lower(first_name || ' ' || last_name) AS k_name, CAST(start_time AS DATE) AS k_day,
+           total_net AS k_net, count(*) AS b
+    FROM cb
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND start_time IS NOT NULL AND total_net IS NOT NULL
+    GROUP BY ALL
+),
+numbered AS (
+    SELECT p.*, bk.b,
+           row_number() OVER (PARTITION BY lower(p.customer_name), CAST(p.date AS DATE), p.net_sales
+               ORDER BY p.date NULLS FIRST, p.category NULLS FIRST, p.item NULLS FIRST, p.count NULLS FIRST,
+                        p.gross_sales NULLS FIRST, p.discounts NULLS FIRST, p.net_sales NULLS FIRST,
+                        p.tax NULLS FIRST, p.status NULLS FIRST, p.transaction_id NULLS FIRST,
+                        p.payment_id NULLS FIRST, p.device_id NULLS FIRST, p.notes NULLS FIRST,
+                        p.details NULLS FIRST, p.customer_id NULLS FIRST, p.customer_name NULLS FIRST) AS rn
+    FROM on_site_payments p
+    LEFT JOIN bk ON lower(p.customer_name) = bk.k_name AND CAST(p.date AS DATE) = bk.k_day
+                AND p.net_sales = bk.k_net
+)
+SELECT date, item, net_sales, customer_name, transaction_id FROM numbered
+WHERE b IS NULL OR rn > b
+"""
+
+SPLIT_MULTI_SITE_BOOKINGS = _BASE + """
+, sh AS (
+    SELECT booking_number AS s_bn, location AS s_location, weight,
+           sum(weight) OVER (PARTITION BY booking_number) AS total_weight,
+           row_number() OVER (PARTITION BY booking_number ORDER BY location) AS part
+    FROM booking_shares
+),
+parts AS (
+    SELECT b.booking_number, coalesce(sh.part, 1) AS part, coalesce(sh.s_location, b.location) AS location,
+           sh.s_bn IS NOT NULL AS shared, sh.weight, sh.total_weight,
+           CAST(round(b.total_net * 100) AS BIGINT) AS net_c,
+           CAST(round(b.corrected_total_net * 100) AS BIGINT) AS corr_c
+    FROM cbr b LEFT JOIN sh ON b.booking_number = sh.s_bn
+),
+split AS (
+    SELECT *,
+        CASE WHEN shared THEN CAST(floor(net_c * weight / total_weight) AS BIGINT) ELSE net_c END AS net_p,
+        CASE WHEN shared THEN CAST(floor(corr_c * weight / total_weight) AS BIGINT) ELSE corr_c END AS corr_p
+    FROM parts
+)
+SELECT booking_number, CAST(part AS INTEGER) AS part, location,
+    (CAST(net_p + CASE WHEN shared AND part = 1 THEN net_c - sum(net_p) OVER (PARTITION BY booking_number) ELSE 0 END
+          AS DECIMAL(18,0)) * 0.01)::DECIMAL(10,2) AS total_net,
+    (CAST(corr_p + CASE WHEN shared AND part = 1 THEN corr_c - sum(corr_p) OVER (PARTITION BY booking_number) ELSE 0 END
+          AS DECIMAL(18,0)) * 0.01)::DECIMAL(10,2) AS corrected_total_net
+FROM split
+"""
+
+MATCH_CUSTOM_AMOUNTS = """
+WITH c AS (SELECT * FROM on_site_payments WHERE item = 'Custom Amount' AND date IS NOT NULL),
+best AS (
+    SELECT t.date AS ts, arg_min({'id': e.event_id, 'loc': e.location},
+                                 {'gap': abs(epoch_us(e.start_time) - epoch_us(t.date)), 'id': e.event_id}) AS pick
+    FROM (SELECT DISTINCT date FROM c) t
+    JOIN event_calendar e ON CAST(e.start_time AS DATE) = CAST(t.date AS DATE)
+         AND abs(epoch_us(e.start_time) - epoch_us(t.date)) <= CAST(14400000000 AS BIGINT)
+    GROUP BY t.date
+)
+SELECT c.date, c.gross_sales, c.transaction_id, CAST(best.pick.id AS BIGINT) AS event_id, best.pick.loc AS event_location
+FROM c LEFT JOIN best ON c.date = best.ts
+"""
+
+INFER_DEVICE_LOCATION = _BASE + """
+, votes AS (
+    SELECT device_id, m_location AS location, count(*) AS votes
+    FROM sales s JOIN mapped m ON s.item = m.m_item
+    WHERE device_id IS NOT NULL AND m_location IS NOT NULL
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, sum(votes) OVER (PARTITION BY device_id) AS total,
+           row_number() OVER (PARTITION BY device_id ORDER BY votes DESC, location) AS rn
+    FROM votes
+)
+SELECT device_id, location, CAST(votes AS BIGINT) AS votes, votes / total AS share
+FROM ranked WHERE rn = 1 AND total >= 20
+"""
+
+ATTRIBUTION_QUALITY = _BASE + """
+, per_device AS (SELECT device_id, count(*) AS n FROM assigned GROUP BY device_id)
+SELECT CAST(count(*) AS BIGINT) AS n_sales,
+       CAST(count(DISTINCT device_id) AS BIGINT) AS n_devices,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE device_id IS NULL) / count(*) END AS null_device_pct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE device_id IN
+           (SELECT device_id FROM per_device WHERE device_id IS NOT NULL AND n < 20)) / count(*) END AS rare_device_pct,
+       CAST(count(*) FILTER (WHERE location IS NULL) AS BIGINT) AS n_unresolved
+FROM assigned
+"""
+
+PARTY_SIZE_DISTRIBUTION = _BASE + """
+, g AS (
+    SELECT coalesce(c.booking_category, 'Unlisted') AS booking_category, b.location, b.participants,
+           count(*) AS n_bookings, CAST(sum(b.corrected_total_net) AS DECIMAL(20,2)) AS revenue
+    FROM cbr b LEFT JOIN booking_categories c ON b.escape_room = c.escape_room
+    WHERE b.status <> 'canceled'
+    GROUP BY ALL
+)
+SELECT booking_category, location, participants, CAST(n_bookings AS BIGINT) AS n_bookings,
+       n_bookings / sum(n_bookings) OVER (PARTITION BY booking_category, location) AS share, revenue
+FROM g
+"""
+
+TRANSACTION_BASKETS = _BASE + """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT item) AS BIGINT) AS n_items,
+       CAST(sum(gross_sales) AS DECIMAL(20,2)) AS gross, CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS corrected,
+       min(date) AS first_time, min(device_id) AS device_id,
+       CAST(count(DISTINCT location) AS BIGINT) AS n_locations, bool_or(is_mapped) AS has_player_item
+FROM assigned GROUP BY transaction_id
+"""
+
+COUPON_AND_PROMOTION_USAGE = _BASE + """
+SELECT CASE WHEN start_time >= TIMESTAMP '2025-07-01' THEN 'Jul 2025 - Jun 2026' ELSE 'Jul 2024 - Jun 2025' END AS period,
+       promotion,
+       CASE WHEN coupons IS NULL THEN 'none' WHEN coupons = '' THEN 'empty' ELSE 'code' END AS coupon_kind,
+       CAST(count(*) AS BIGINT) AS n_bookings,
+       CAST(count(*) FILTER (WHERE status <> 'canceled') AS BIGINT) AS live_bookings,
+       CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(*) FILTER (WHERE corrected_total_net = 0) AS BIGINT) AS zero_value
+FROM cbr GROUP BY ALL
+"""
+
+PERIOD_REVENUE_CHANGE = _BASE + """
+, amounts AS (
+    SELECT start_time AS ts, location, corrected_total_net AS amount FROM cbr
+    UNION ALL SELECT date, location, corrected_total_net FROM assigned
+),
+per AS (
+    SELECT location, false AS is_total,
+           coalesce(sum(amount) FILTER (WHERE ts >= TIMESTAMP '2024-07-01' AND ts < TIMESTAMP '2025-07-01'), 0) AS prior,
+           coalesce(sum(amount) FILTER (WHERE ts >= TIMESTAMP '2025-07-01' AND ts < TIMESTAMP '2026-07-01'), 0) AS current
+    FROM amounts WHERE location IS NOT NULL GROUP BY location
+    UNION ALL
+    SELECT NULL, true,
+           coalesce(sum(amount) FILTER (WHERE ts >= TIMESTAMP '2024-07-01' AND ts < TIMESTAMP '2025-07-01'), 0),
+           coalesce(sum(amount) FILTER (WHERE ts >= TIMESTAMP '2025-07-01' AND ts < TIMESTAMP '2026-07-01'), 0)
+    FROM amounts
+)
+SELECT location, is_total, CAST(prior AS DECIMAL(21,2)) AS prior, CAST(current AS DECIMAL(21,2)) AS current,
+       CAST(current - prior AS DECIMAL(22,2)) AS change,
+       CASE WHEN prior <> 0 THEN CAST(current - prior AS DOUBLE) / CAST(prior AS DOUBLE) END AS change_pct
+FROM per
+"""
+
+YEAR_OVER_YEAR = _BASE + """
+SELECT m.month,
+       CASE WHEN p.total_revenue <> 0 THEN CAST(m.total_revenue - p.total_revenue AS DOUBLE) / CAST(p.total_revenue AS DOUBLE) END AS revenue_pct,
+       CASE WHEN p.total_bookings <> 0 THEN CAST(m.total_bookings - p.total_bookings AS DOUBLE) / CAST(p.total_bookings AS DOUBLE) END AS bookings_pct
+FROM monthly m LEFT JOIN monthly p ON p.month = m.month - INTERVAL 12 MONTH
+WHERE m.month IS NOT NULL
+"""
+
+RANK_ROOMS = _BASE + """
+, rp AS (
+    SELECT b.escape_room, b.location, b.period,
+           CAST(b.total_net + coalesce(s.total_net, 0) AS DECIMAL(21,2)) AS total_revenue, b.total_bookings
+    FROM room_b b LEFT JOIN room_s s ON b.escape_room = s.escape_room AND b.period = s.period
+    WHERE b.escape_room IN (SELECT escape_room FROM booking_categories WHERE booking_category = 'Escape Room')
+)
+SELECT *, CAST(rank() OVER (PARTITION BY period ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+          CAST(rank() OVER (PARTITION BY period ORDER BY total_bookings DESC NULLS LAST) AS INTEGER) AS popularity_rank
+FROM rp
+"""
+
+SITE_SCORECARD = _BASE + """
+, o AS (
+    SELECT location, CASE WHEN start_time >= TIMESTAMP '2025-07-01' THEN 'Jul 2025 - Jun 2026' ELSE 'Jul 2024 - Jun 2025' END AS period,
+           sum(corrected_total_net) AS online, count(*) FILTER (WHERE status <> 'canceled') AS live,
+           sum(participants) FILTER (WHERE status <> 'canceled') AS players
+    FROM cbr GROUP BY ALL
+),
+t AS (
+    SELECT location, CASE WHEN date >= TIMESTAMP '2025-07-01' THEN 'Jul 2025 - Jun 2026' ELSE 'Jul 2024 - Jun 2025' END AS period,
+           sum(corrected_total_net) AS on_site
+    FROM assigned GROUP BY ALL
+)
+SELECT coalesce(o.location, t.location) AS location, coalesce(o.period, t.period) AS period,
+       CAST(coalesce(o.online, 0) AS DECIMAL(20,2)) AS online_revenue,
+       CAST(coalesce(t.on_site, 0) AS DECIMAL(20,2)) AS on_site_revenue,
+       CAST(coalesce(o.online, 0) + coalesce(t.on_site, 0) AS DECIMAL(21,2)) AS total_revenue,
+       CAST(coalesce(o.live, 0) AS BIGINT) AS live_bookings,
+       CAST(coalesce(o.players, 0) AS BIGINT) AS players
+FROM o FULL JOIN t ON o.location IS NOT DISTINCT FROM t.location AND o.period = t.period
+"""
+
+DAILY_REVENUE_RECONCILIATION = _BASE + """
+, o AS (
+    SELECT CAST(start_time AS DATE) AS day, location, sum(total_net) AS online_net,
+           sum(corrected_total_net) AS online_corrected, count(*) AS n_bookings
+    FROM cbr WHERE start_time IS NOT NULL GROUP BY ALL
+),
+t AS (
+    SELECT CAST(date AS DATE) AS day, location, sum(net_sales) AS till_net,
+           sum(corrected_total_net) AS till_corrected, count(*) AS n_lines
+    FROM assigned WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(o.day, t.day) AS day, coalesce(o.location, t.location) AS location,
+       CAST(coalesce(online_net, 0) AS DECIMAL(20,2)) AS online_net,
+       CAST(coalesce(online_corrected, 0) AS DECIMAL(20,2)) AS online_corrected,
+       CAST(coalesce(till_net, 0) AS DECIMAL(20,2)) AS till_net,
+       CAST(coalesce(till_corrected, 0) AS DECIMAL(20,2)) AS till_corrected,
+       CAST(coalesce(n_bookings, 0) AS BIGINT) AS n_bookings, CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines
+FROM o FULL JOIN t ON o.day = t.day AND o.location IS NOT DISTINCT FROM t.location
+"""
+
+CUSTOMER_LIFETIME_SUMMARY = _BASE + """
+SELECT lower(email_address) AS email,
+       min(start_time) FILTER (WHERE status <> 'canceled') AS first_visit,
+       max(start_time) FILTER (WHERE status <> 'canceled') AS last_visit,
+       CAST(count(*) FILTER (WHERE status <> 'canceled') AS BIGINT) AS live_bookings,
+       CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(DISTINCT escape_room) FILTER (WHERE status <> 'canceled') AS BIGINT) AS n_rooms,
+       CAST(count(DISTINCT location) FILTER (WHERE status <> 'canceled') AS BIGINT) AS n_sites
+FROM cbr WHERE email_address IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_LIST_RECONCILIATION = _BASE + """
+, l AS (
+    SELECT lower(trim(email_address, ' ')) AS email, CAST(sum(total_bookings) AS BIGINT) AS listed_bookings,
+           count(*) AS n_accounts
+    FROM customer_list WHERE email_address IS NOT NULL GROUP BY 1
+),
+c AS (
+    SELECT lower(trim(email_address, ' ')) AS email, count(*) AS counted,
+           count(*) FILTER (WHERE status = 'canceled') AS canceled
+    FROM cb WHERE email_address IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(l.email, c.email) AS email, CAST(coalesce(n_accounts, 0) AS BIGINT) AS n_accounts,
+       listed_bookings, CAST(coalesce(counted, 0) AS BIGINT) AS counted_bookings,
+       CAST(coalesce(canceled, 0) AS BIGINT) AS counted_cancellations,
+       CAST(coalesce(counted, 0) - listed_bookings AS BIGINT) AS difference
+FROM l FULL JOIN c ON l.email = c.email
+"""
+
+CANCELLATION_RATES_BY_ROOM = _BASE + """
+SELECT escape_room,
+       CASE WHEN start_time >= TIMESTAMP '2025-07-01' THEN 'Jul 2025 - Jun 2026' ELSE 'Jul 2024 - Jun 2025' END AS period,
+       CAST(count(*) AS BIGINT) AS n_bookings,
+       CAST(count(*) FILTER (WHERE status = 'canceled') AS BIGINT) AS n_canceled,
+       CAST(count(*) FILTER (WHERE status = 'no show') AS BIGINT) AS n_no_show,
+       CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS n_unknown,
+       count(*) FILTER (WHERE status = 'canceled') / count(*) AS cancel_rate,
+       count(*) FILTER (WHERE status = 'no show') / count(*) AS no_show_rate
+FROM cb GROUP BY ALL
+"""
+
+HOURLY_DEMAND = _BASE + """
+SELECT location, CAST(isodow(start_time) AS INTEGER) AS day_of_week, CAST(hour(start_time) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n_bookings, CAST(sum(participants) AS BIGINT) AS players,
+       CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS revenue
+FROM cbr WHERE status <> 'canceled' AND start_time IS NOT NULL GROUP BY ALL
+"""
+
+ITEM_SALES_BY_MONTH = _BASE + """
+SELECT item, CAST(date_trunc('month', date) AS TIMESTAMP) AS month,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(count) AS BIGINT) AS units,
+       CAST(sum(gross_sales) AS DECIMAL(20,2)) AS gross, CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS corrected,
+       CAST(count(*) FILTER (WHERE net_sales < 0) AS BIGINT) AS n_refunds,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE net_sales < 0), 0) AS DECIMAL(20,2)) AS refunded
+FROM sales GROUP BY ALL
+"""
+
+DEVICE_ACTIVITY = _BASE + """
+SELECT device_id, CAST(date_trunc('month', date) AS TIMESTAMP) AS month,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT transaction_id) AS BIGINT) AS n_transactions,
+       CAST(sum(corrected_total_net) AS DECIMAL(20,2)) AS revenue, min(date) AS first_seen, max(date) AS last_seen
+FROM sales GROUP BY ALL
+"""
+
+ROOM_UTILIZATION = _BASE + """
+, days AS (
+    SELECT DISTINCT escape_room, CAST(d AS DATE) AS day
+    FROM room_active_periods,
+         generate_series(greatest(start_date, DATE '2024-07-01'),
+                         least(coalesce(end_date, DATE '2026-06-30'), DATE '2026-06-30'), INTERVAL 1 DAY) AS g(d)
+    WHERE start_date IS NOT NULL
+),
+opened AS (SELECT escape_room, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS open_days FROM days GROUP BY ALL),
+live AS (
+    SELECT b.escape_room, CAST(b.start_time AS DATE) AS day
+    FROM cb b
+    WHERE b.status <> 'canceled' AND CAST(b.start_time AS DATE) BETWEEN DATE '2024-07-01' AND DATE '2026-06-30'
+      AND b.escape_room IN (SELECT escape_room FROM room_active_periods)
+),
+booked AS (
+    SELECT l.escape_room, CAST(date_trunc('month', l.day) AS DATE) AS month, count(*) AS live_bookings,
+           count(*) FILTER (WHERE d.day IS NULL) AS closed_bookings
+    FROM live l LEFT JOIN days d ON l.escape_room = d.escape_room AND l.day = d.day
+    GROUP BY ALL
+)
+SELECT coalesce(o.escape_room, b.escape_room) AS escape_room, coalesce(o.month, b.month) AS month,
+       CAST(coalesce(open_days, 0) AS INTEGER) AS open_days, CAST(coalesce(live_bookings, 0) AS BIGINT) AS live_bookings,
+       CASE WHEN coalesce(open_days, 0) > 0 THEN coalesce(live_bookings, 0) / open_days END AS bookings_per_open_day,
+       CAST(coalesce(closed_bookings, 0) AS BIGINT) AS closed_bookings
+FROM opened o FULL JOIN booked b ON o.escape_room = b.escape_room AND o.month = b.month
+"""
+
+POPULARITY_REVENUE_CORRELATION = _BASE + """
+, rp AS (
+    SELECT b.period, CAST(b.total_bookings AS DOUBLE) AS x,
+           CAST(b.total_net + coalesce(s.total_net, 0) AS DOUBLE) AS y
+    FROM room_b b LEFT JOIN room_s s ON b.escape_room = s.escape_room AND b.period = s.period
+    WHERE b.escape_room IN (SELECT escape_room FROM booking_categories WHERE booking_category = 'Escape Room')
+      AND b.total_net IS NOT NULL
+)
+SELECT period, CAST(count(*) AS BIGINT) AS n_rooms,
+       CASE WHEN count(*) >= 2 AND stddev_pop(x) * stddev_pop(y) > 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS correlation
+FROM rp GROUP BY period
+"""
+
+BY_JOB = {
+    name.lower(): value
+    for name, value in dict(globals()).items()
+    if name.isupper() and not name.startswith("_") and isinstance(value, str)
+}

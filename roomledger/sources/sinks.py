@@ -19,9 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     Reads the setting from the session (conf or the context's checkpoint
     folder). Callers that run outside a cluster, such as tests, set it first.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
