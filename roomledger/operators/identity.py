@@ -1,8 +1,9 @@
 """Guest identity: bookings linked through a shared e-mail or phone number.
 
 Connected components are found by minimum-label propagation on the bipartite
-graph of bookings and identity keys (e-mail or phone). Each round is two
-grouped aggregations, so a key shared by a third of all bookings costs one
+graph of bookings and identity keys (e-mail or phone), with a pointer jump
+each round so long chains settle in few rounds. Each round is two grouped
+aggregations and a label lookup, so a key shared by a third of all bookings costs one
 partial row per partition rather than all pairs of its bookings. Rounds
 continue until no label changes; each round's labels are checkpointed to the
 shared folder, which keeps plans short and survives lost executors.
@@ -50,11 +51,22 @@ def guest_identity_clusters(
         proposed = (
             edges.join(key_labels, "key").groupBy("booking_number").agg(F.min("key_label").alias("proposed"))
         )
+        stepped = labels.join(proposed, "booking_number", "left").select(
+            "booking_number",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("_new"),
+        )
+        # Pointer jump: each booking also takes the new label of the booking
+        # its own new label names, so a long chain shortens by half per round.
+        parents = stepped.select(
+            F.col("booking_number").alias("_parent"), F.col("_new").alias("_parent_label")
+        )
+        jumped = F.least(F.col("_new"), F.coalesce(F.col("_parent_label"), F.col("_new")))
         updated = cut_lineage(
-            labels.join(proposed, "booking_number", "left").select(
+            stepped.join(parents, stepped["_new"] == parents["_parent"], "left").select(
                 "booking_number",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+                jumped.alias("label"),
+                (jumped < F.col("label")).alias("_changed"),
             )
         )
         changed = updated.filter(F.col("_changed")).limit(1).count()

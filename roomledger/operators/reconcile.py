@@ -11,6 +11,7 @@ from roomledger.config import RULES, VenueRules
 from roomledger.functions.expressions import ntz, ratio
 from roomledger.operators.lookup import mapped_items
 from roomledger.functions.joins import broadcast_if
+from roomledger.functions.windows import running_sum_before
 from roomledger.schemas import ON_SITE_COLUMNS
 
 
@@ -21,8 +22,9 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
     (lower-cased "first last", day of visit, net). With b bookings and t lines
     under one key, the first min(b, t) lines in full-row order are removed;
     NULL key parts never match. Only lines whose key has a booking are
-    numbered, so the window touches a small share of the till feed; identical
-    lines are collapsed with a count first, so repeats of one line cost one row.
+    numbered, and identical lines are collapsed with a count first, so repeats
+    of one line cost one row. Lines are numbered by range blocks rather than
+    one window per key, so a key holding most lines still spans many tasks.
     """
     line_key = [
         F.lower(F.col("customer_name")).alias("_name"),
@@ -48,11 +50,12 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
         F.count(F.lit(1)).alias("_copies")
     )
     order = [F.col(c).asc_nulls_first() for c in ON_SITE_COLUMNS]
-    running = Window.partitionBy("_name", "_day", "_net").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    numbered = distinct_lines.join(booking_keys, ["_name", "_day", "_net"], "inner").withColumn(
-        "_before", F.coalesce(F.sum("_copies").over(running), F.lit(0))
+    numbered = running_sum_before(
+        distinct_lines.join(booking_keys, ["_name", "_day", "_net"], "inner"),
+        ["_name", "_day", "_net"],
+        order,
+        "_copies",
+        "_before",
     )
     removed = F.least(F.col("_copies"), F.greatest(F.col("_b") - F.col("_before"), F.lit(0)))
     kept = numbered.withColumn("_keep", (F.col("_copies") - removed).cast("int")).filter(F.col("_keep") > 0)
