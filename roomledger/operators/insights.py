@@ -286,6 +286,51 @@ def site_scorecard(
     )
 
 
+def week_start(ts: str) -> Column:
+    """The Monday of a wall-clock timestamp's week, as a date (zone-free)."""
+    day = F.col(ts).cast("date")
+    return F.date_sub(day, F.weekday(day))
+
+
+def weekly_site_revenue(
+    corrected_bookings: DataFrame, assigned_sales: DataFrame, rules: VenueRules = RULES
+) -> DataFrame:
+    """Per week (Monday to Sunday) and site: online and on-site corrected revenue
+    and live bookings, for staffing reviews finer than months.
+
+    Online revenue follows the visit's start time and the booking's site; till
+    revenue follows the line's time and its attributed site. Rows without a
+    time are left out. Each feed is aggregated map-side to one row per week
+    and site before the two small results are joined.
+    """
+    live = is_live("status", rules)
+    online = (
+        corrected_bookings.filter(F.col("start_time").isNotNull())
+        .groupBy(week_start("start_time").alias("week_start"), "location")
+        .agg(
+            F.sum("corrected_total_net").cast(MONEY_SUM).alias("_online"),
+            F.count(F.when(live, F.lit(1))).cast("bigint").alias("_live"),
+        )
+    )
+    till = (
+        assigned_sales.filter(F.col("date").isNotNull())
+        .groupBy(week_start("date").alias("week_start"), "location")
+        .agg(F.sum("corrected_total_net").cast(MONEY_SUM).alias("_on_site"))
+    )
+    joined = _null_safe_full_join(online, till, ["week_start", "location"])
+    zero = F.lit(0).cast(MONEY_SUM)
+    online_rev = F.coalesce(F.col("_online"), zero)
+    on_site_rev = F.coalesce(F.col("_on_site"), zero)
+    return joined.select(
+        "week_start",
+        "location",
+        online_rev.alias("online_revenue"),
+        on_site_rev.alias("on_site_revenue"),
+        (online_rev + on_site_rev).cast("decimal(21,2)").alias("total_revenue"),
+        F.coalesce(F.col("_live"), F.lit(0)).cast("bigint").alias("live_bookings"),
+    )
+
+
 def daily_revenue_reconciliation(corrected_bookings: DataFrame, assigned_sales: DataFrame) -> DataFrame:
     """Per day and site: recorded and corrected revenue of both feeds side by side."""
     online = (

@@ -18,12 +18,20 @@ from roomledger.functions.joins import broadcast_if, rows_at_most
 LOOKUP_ITEM = "on_site_sales_corresponding_item"
 
 
-def room_sites(clean_bookings: DataFrame, categories: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+def room_sites(
+    clean_bookings: DataFrame,
+    categories: DataFrame,
+    rules: VenueRules = RULES,
+    *,
+    small: bool = True,
+) -> DataFrame:
     """The site of each listed room of the room category: its smallest booked site.
 
-    Bookings are first reduced to rooms listed in ``categories`` (broadcast
-    semi join) and then aggregated map-side, so only one partial row per room
-    and partition is shuffled.
+    Bookings are first reduced to rooms listed in ``categories`` (a broadcast
+    semi join when the categories are within the bound) and to distinct
+    (room, site) pairs with a map-side hash aggregate, so only one partial row
+    per pair and partition is shuffled; the smallest site is then taken over
+    those few pairs.
     """
     rooms = categories.filter(F.col("booking_category") == rules.room_category).select(
         "escape_room"
@@ -31,7 +39,8 @@ def room_sites(clean_bookings: DataFrame, categories: DataFrame, rules: VenueRul
     return (
         clean_bookings.select("escape_room", "location")
         .filter(F.col("location").isNotNull())
-        .join(F.broadcast(rooms.distinct()), "escape_room", "left_semi")
+        .join(broadcast_if(rooms.distinct(), small), "escape_room", "left_semi")
+        .distinct()
         .groupBy("escape_room")
         .agg(F.min("location").alias("location"))
     )
@@ -56,7 +65,7 @@ def build_room_lookup(
     if small is None:
         small = rows_at_most([categories, till_items], rules.max_broadcast_lookup_rows)
     items = till_items.select("escape_room", F.col("till_item").alias(LOOKUP_ITEM)).distinct()
-    sites = room_sites(clean_bookings, categories, rules)
+    sites = room_sites(clean_bookings, categories, rules, small=small)
     lookup = (
         categories.select("escape_room", "booking_category")
         .join(broadcast_if(items, small), "escape_room", "left")

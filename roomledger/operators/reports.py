@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
 from roomledger.functions.expressions import fiscal_period, is_live, month_start, ntz
-from roomledger.functions.joins import broadcast_if
+from roomledger.functions.joins import broadcast_if, rows_at_most
 from roomledger.operators.lookup import LOOKUP_ITEM, enrich_sales
 from roomledger.schemas import CUSTOMER_LIST_COLUMNS
 
@@ -302,14 +302,19 @@ def top_customers(customers: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", *CUSTOMER_LIST_COLUMNS)
 
 
-def patch_customer_bookings(customers: DataFrame, targets: DataFrame, value: int) -> DataFrame:
+def patch_customer_bookings(
+    customers: DataFrame, targets: DataFrame, value: int, max_broadcast_targets: int = 100_000
+) -> DataFrame:
     """Overwrite ``total_bookings`` with ``value`` on rows whose e-mail is in ``targets``.
 
     ``targets`` holds the e-mails to fix (one column ``email_address``);
     matching is exact and NULL e-mails never match. Row count is unchanged.
+    The targets are broadcast when they hold at most ``max_broadcast_targets``
+    rows; a longer list is joined by a shuffle.
     """
     t = targets.select(F.col("email_address").alias("_target")).distinct()
-    joined = customers.join(F.broadcast(t), customers["email_address"] == t["_target"], "left")
+    small = rows_at_most([targets], max_broadcast_targets)
+    joined = customers.join(broadcast_if(t, small), customers["email_address"] == t["_target"], "left")
     return joined.withColumn(
         "total_bookings",
         F.when(F.col("_target").isNotNull(), F.lit(value).cast("int")).otherwise(F.col("total_bookings")),

@@ -345,6 +345,12 @@ def customer_list_reconciliation(spark: SparkSession, data_dir: str, rules: Venu
     return insights.customer_list_reconciliation(d.raw.customer_list, d.clean_bookings, rules)
 
 
+def weekly_site_revenue(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Online plus on-site revenue and live bookings per week and site."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.weekly_site_revenue(d.corrected_bookings, d.assigned_sales, rules)
+
+
 def daily_revenue_reconciliation(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
     """Recorded against corrected revenue of both feeds per day and site."""
     d = VenueData(spark, data_dir, rules)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import month_start
+from roomledger.functions.expressions import month_start, ntz
 from roomledger.operators import revenue
 from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
@@ -43,7 +43,15 @@ def export_batches(bookings: DataFrame) -> list[DataFrame]:
     """
     month = month_start("exported_at")
     months = [r[0] for r in bookings.select(month.alias("m")).distinct().orderBy("m").collect()]
-    return [bookings.filter(month == F.lit(m)) for m in months]
+    # A plain range on the column reaches the Parquet scan as pushed filters.
+    return [
+        bookings.filter((F.col("exported_at") >= ntz(m)) & (F.col("exported_at") < ntz(_next_month(m))))
+        for m in months
+    ]
+
+
+def _next_month(m):
+    return m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1)
 
 
 def upsert_booking_exports(

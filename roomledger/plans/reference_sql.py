@@ -709,6 +709,24 @@ SELECT period, CAST(count(*) AS BIGINT) AS n_rooms,
 FROM rp GROUP BY period
 """
 
+WEEKLY_SITE_REVENUE = _BASE + """
+, o AS (
+    SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, location,
+           sum(corrected_total_net) AS online, count(*) FILTER (WHERE status <> 'canceled') AS live
+    FROM cbr WHERE start_time IS NOT NULL GROUP BY ALL
+),
+t AS (
+    SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, location, sum(corrected_total_net) AS on_site
+    FROM assigned WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(o.week_start, t.week_start) AS week_start, coalesce(o.location, t.location) AS location,
+       CAST(coalesce(o.online, 0) AS DECIMAL(20,2)) AS online_revenue,
+       CAST(coalesce(t.on_site, 0) AS DECIMAL(20,2)) AS on_site_revenue,
+       CAST(coalesce(o.online, 0) + coalesce(t.on_site, 0) AS DECIMAL(21,2)) AS total_revenue,
+       CAST(coalesce(o.live, 0) AS BIGINT) AS live_bookings
+FROM o FULL JOIN t ON o.week_start = t.week_start AND o.location IS NOT DISTINCT FROM t.location
+"""
+
 BY_JOB = {
     name.lower(): value
     for name, value in dict(globals()).items()
