@@ -21,8 +21,10 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
     A line's key is (lower-cased customer name, day, net); a booking's is
     (lower-cased "first last", day of visit, net). With b bookings and t lines
     under one key, the first min(b, t) lines in full-row order are removed;
-    NULL key parts never match. Only lines whose key has a booking are
-    numbered, and identical lines are collapsed with a count first, so repeats
+    NULL key parts never match. One left join tags each line with its key's
+    booking count (one row per key on the right, so a hot key on the left
+    is split by adaptive skew handling); only tagged lines are numbered, and
+    identical lines are collapsed with a count first, so repeats
     of one line cost one row. Lines are numbered by range blocks rather than
     one window per key, so a key holding most lines still spans many tasks.
     """
@@ -41,22 +43,16 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
         .groupBy("_name", "_day", "_net")
         .agg(F.count(F.lit(1)).alias("_b"))
     )
-    keyed = sales.select(*ON_SITE_COLUMNS, *line_key)
-    candidates = keyed.dropna(subset=["_name", "_day", "_net"]).join(
-        booking_keys, ["_name", "_day", "_net"], "left_semi"
-    )
-    rest = keyed.join(booking_keys, ["_name", "_day", "_net"], "left_anti")
-    distinct_lines = candidates.groupBy(*ON_SITE_COLUMNS, "_name", "_day", "_net").agg(
-        F.count(F.lit(1)).alias("_copies")
+    keys = ["_name", "_day", "_net"]
+    tagged = sales.select(*ON_SITE_COLUMNS, *line_key).join(booking_keys, keys, "left")
+    rest = tagged.filter(F.col("_b").isNull())
+    distinct_lines = (
+        tagged.filter(F.col("_b").isNotNull())
+        .groupBy(*ON_SITE_COLUMNS, *keys, "_b")
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     order = [F.col(c).asc_nulls_first() for c in ON_SITE_COLUMNS]
-    numbered = running_sum_before(
-        distinct_lines.join(booking_keys, ["_name", "_day", "_net"], "inner"),
-        ["_name", "_day", "_net"],
-        order,
-        "_copies",
-        "_before",
-    )
+    numbered = running_sum_before(distinct_lines, keys, order, "_copies", "_before")
     removed = F.least(F.col("_copies"), F.greatest(F.col("_b") - F.col("_before"), F.lit(0)))
     kept = numbered.withColumn("_keep", (F.col("_copies") - removed).cast("int")).filter(F.col("_keep") > 0)
     expanded = kept.select(
