@@ -108,6 +108,38 @@ def booking_status_changes(raw_bookings: DataFrame) -> DataFrame:
     )
 
 
+def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that break a primary key: held by two or more rows, or NULL.
+
+    Returns the key columns and ``n``, the rows holding that value; an empty
+    result means the key holds. Counting is one grouped aggregation, combined
+    map-side, so a value repeated across a third of the rows costs one
+    partial row per partition.
+    """
+    keys = list(keys)
+    any_null = None
+    for k in keys:
+        part = F.col(k).isNull()
+        any_null = part if any_null is None else any_null | part
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .filter((F.col("n") > 1) | any_null)
+    )
+
+
+def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """Bag union by column name: ``rows`` added below ``df``.
+
+    Columns of ``df`` that ``rows`` lacks are NULL on the added rows; columns
+    only ``rows`` has are an error, so a typo cannot add a column silently.
+    """
+    extra = [c for c in rows.columns if c not in df.columns]
+    if extra:
+        raise ValueError(f"rows have columns the table lacks: {extra}")
+    return df.unionByName(rows, allowMissingColumns=True).select(*df.columns)
+
+
 def patch_rows(df: DataFrame, where: Column, values: Mapping[str, object]) -> DataFrame:
     """Overwrite columns on the rows matching ``where``; other rows are unchanged.
 
