@@ -104,3 +104,19 @@ def test_long_chain_settles(spark):
     got = {r.booking_number: (r.cluster_id, r.cluster_size)
            for r in identity.guest_identity_clusters(clean, max_rounds=12).collect()}
     assert got == {**{f"{i:04d}": ("0000", n) for i in range(n)}, "9999": ("9999", 1)}
+
+
+def test_no_matching_bookings_keeps_every_line(spark):
+    # Made-up till lines whose keys no booking shares, plus a line with NULL keys.
+    day = dt.datetime(2025, 3, 1, 18, 0)
+    sales = [
+        {"date": day, "item": "Item 1", "net_sales": D("20.00"), "customer_name": "Ann Lee"},
+        {"date": day, "item": "Item 1", "net_sales": D("20.00"), "customer_name": "Ann Lee"},
+        {"date": None, "item": "Item 2", "net_sales": None, "customer_name": None},
+    ]
+    bookings = [{"booking_number": "b1", "first_name": "Bo", "last_name": "Ng", "start_time": day,
+                 "total_net": D("20.00"), "exported_at": day}]
+    sales_df = table(spark, "on_site_payments", sales)
+    clean = cleaning.clean_bookings(table(spark, "bookings", bookings))
+    got = Counter(tuple(r) for r in reconcile.drop_cross_source_duplicates(sales_df, clean).collect())
+    assert got == Counter(tuple(r.get(c) for c in ON_SITE_COLUMNS) for r in sales)
