@@ -127,3 +127,11 @@ def sliding_argmin(order: np.ndarray, width: int) -> np.ndarray:
         packed = np.minimum(packed[: len(packed) - (width - reach)], packed[width - reach :])
     start = np.arange(len(packed))
     return start + ((packed & U64(1023)).astype(np.int64) - start) % 1024
+
+
+def rolling_hashes(prefix: np.ndarray, width: int, base: int) -> np.ndarray:
+    """span_hashes of every stretch of ``width`` elements."""
+    if len(prefix) <= width:
+        return np.zeros(0, U64)
+    inverse = pow(base, -1, 1 << 64)
+    return mix((prefix[width:] - prefix[:-width]) * powers(inverse, len(prefix) - width))
