@@ -37,6 +37,11 @@ class Unit:
     gram: int = 16
     sketch_bits: int = 27
 
+    @property
+    def slice_bytes(self) -> int:
+        """Text handled at once: each element takes a few hundred bytes meanwhile."""
+        return (4 if self.words else 1) << 20
+
 
 @dataclass
 class Runs:
@@ -164,8 +169,8 @@ def repeated_anchors(documents: DataFrame, unit: Unit) -> Broadcast:
     """A count-min sketch of all anchors, cut to which cells were hit twice."""
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for texts in T.slices(_known(batch).column("text"), 16 << 20):
-            yield runs_of(texts, unit).anchor
+        found = [runs_of(texts, unit).anchor for texts in T.slices(_known(batch).column("text"), unit.slice_bytes)]
+        yield np.concatenate([np.zeros(0, T.U64), *found])
 
     sketch = merged_sketch(documents, anchors, unit.sketch_bits, 2, 2)
     return documents.sparkSession.sparkContext.broadcast(sketch)
@@ -177,7 +182,7 @@ def repeated_runs(documents: DataFrame, unit: Unit, twice: Broadcast) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_known, batches):
             ids = batch.column("doc_id").to_numpy()
-            for texts in T.slices(batch.column("text")):
+            for texts in T.slices(batch.column("text"), unit.slice_bytes):
                 runs = runs_of(texts, unit)
                 runs = runs.pick(in_sketch(twice.value, runs.anchor))
                 places = _places(_tags(texts)[runs.row], runs.start, runs.count)
@@ -202,7 +207,7 @@ def single_windows(documents: DataFrame, unit: Unit, twice: Broadcast, unsettled
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_known, batches):
             ids = batch.column("doc_id").to_numpy()
-            for texts in T.slices(batch.column("text")):
+            for texts in T.slices(batch.column("text"), unit.slice_bytes):
                 runs = runs_of(texts, unit)
                 runs = runs.pick(in_sketch(twice.value, runs.anchor))
                 doc = ids[texts.first_row + runs.row]
