@@ -25,8 +25,8 @@ def remove_repeated_strings(documents: DataFrame, threshold: int = 50, with_kept
     and never cross documents. Null texts are empty. Rows without an id keep
     all bytes and take none from others, nor do rows that share an id.
     """
-    unit = Unit(words=False, length=threshold, gram=min(20, threshold), sketch_bits=28)
     rows = ids_and_texts(documents)
+    unit = Unit(words=False, length=threshold, gram=min(20, threshold)).fitted(rows)
     twice = repeated_anchors(rows, unit)
     same_pair = Window.partitionBy("anchor", "run")
     same_gram = Window.partitionBy("anchor")
@@ -37,10 +37,13 @@ def remove_repeated_strings(documents: DataFrame, threshold: int = 50, with_kept
         .withColumn("lone", F.min("run").over(same_gram) == F.max("run").over(same_gram))
         .filter("doc_id > first_doc or not lone")
     )
-    ranked = keep(ranked.select("run", "doc_id", "place", (F.col("doc_id") > F.col("first_doc")).alias("repeated")), "strings")
-    windows = single_windows(rows, unit, twice, ranked.filter("not repeated").select("run", "doc_id"))
+    unsettled = F.when(F.col("doc_id") == F.col("first_doc"), F.col("run")).alias("unsettled")
+    ranked = keep(ranked.select("doc_id", "place", unsettled), "strings")
+    again = ranked.filter("unsettled is not null").select(F.col("unsettled").alias("run"), "doc_id")
+    # Windows of one stretch stay together, which keeps the shuffle small.
+    windows = single_windows(rows, unit, twice, again).repartition("anchor")
     late = windows.withColumn("first_doc", F.min("doc_id").over(same_pair)).filter("doc_id > first_doc")
-    removed = ranked.filter("repeated").select("doc_id", "place").unionByName(late.select("doc_id", "place"))
+    removed = ranked.filter("unsettled is null").select("doc_id", "place").unionByName(late.select("doc_id", "place"))
     return without_repeats(rows, removed, unit, with_kept).select(
         "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256", "kept"
     )

@@ -22,8 +22,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, with_kept:
     Null texts are empty. Rows without an id keep all words and take none from
     others; rows that share an id never take words from each other.
     """
-    unit = Unit(words=True, length=window, gram=min(16, window))
     rows = ids_and_texts(documents)
+    unit = Unit(words=True, length=window, gram=min(16, window)).fitted(rows)
     twice = repeated_anchors(rows, unit)
     runs = keep(repeated_runs(rows, unit, twice), "passages")
     # Equal runs are counted before they meet, so a passage that a third of all

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,21 @@ RUNS = "anchor long, run long, doc_id long, place long"
 @dataclass(frozen=True)
 class Unit:
     """What windows are made of, their length and that of anchor grams, and the
-    size of a sketch row as a power of two."""
+    size of a sketch row as a power of two (see ``fitted``)."""
 
     words: bool
     length: int = 50
     gram: int = 16
-    sketch_bits: int = 27
+    sketch_bits: int = 20
+
+    def fitted(self, documents: DataFrame, most_bits: int = 29) -> Unit:
+        """With about four cells for each expected anchor, up to ``2**most_bits``.
+
+        Beyond that the sketch only filters less: more unique runs are grouped.
+        """
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        anchors = 2 * size / (6 if self.words else 1) / (self.length - self.gram + 2)
+        return replace(self, sketch_bits=min(max(20, int(4 * anchors).bit_length()), most_bits))
 
     @property
     def slice_bytes(self) -> int:
@@ -202,7 +211,7 @@ def single_windows(documents: DataFrame, unit: Unit, twice: Broadcast, unsettled
     def pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield _content_of_document(batch.column("run").to_numpy().view(T.U64), batch.column("doc_id").to_numpy())
 
-    wanted = documents.sparkSession.sparkContext.broadcast(merged_sketch(unsettled, pairs, unit.sketch_bits, 1, 1))
+    wanted = documents.sparkSession.sparkContext.broadcast(merged_sketch(unsettled, pairs, unit.sketch_bits - 2, 1, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_known, batches):
