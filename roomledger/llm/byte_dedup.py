@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm.keep import keep
-from roomledger.llm.repeats import Unit, ids_and_texts, repeated_anchors, repeated_runs, single_windows, without_repeats
+from roomledger.llm.repeats import (
+    Unit,
+    ids_and_texts,
+    later_windows,
+    ranked_windows,
+    repeated_anchors,
+    repeated_runs,
+    without_repeats,
+)
 
 
 def remove_repeated_strings(documents: DataFrame, threshold: int = 50, with_kept: bool = True) -> DataFrame:
@@ -40,10 +48,9 @@ def remove_repeated_strings(documents: DataFrame, threshold: int = 50, with_kept
     unsettled = F.when(F.col("doc_id") == F.col("first_doc"), F.col("run")).alias("unsettled")
     ranked = keep(ranked.select("doc_id", "place", unsettled), "strings")
     again = ranked.filter("unsettled is not null").select(F.col("unsettled").alias("run"), "doc_id")
-    # Windows of one stretch stay together, which keeps the shuffle small.
-    windows = single_windows(rows, unit, twice, again).repartition("anchor")
-    late = windows.withColumn("first_doc", F.min("doc_id").over(same_pair)).filter("doc_id > first_doc")
-    removed = ranked.filter("unsettled is null").select("doc_id", "place").unionByName(late.select("doc_id", "place"))
+    windows = ranked_windows(rows, unit, again).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    late = windows.mapInArrow(later_windows, "doc_id long, place long")
+    removed = ranked.filter("unsettled is null").select("doc_id", "place").unionByName(late)
     return without_repeats(rows, removed, unit, with_kept).select(
         "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256", "kept"
     )

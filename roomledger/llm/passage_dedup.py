@@ -31,7 +31,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, with_kept:
     contents = keep(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_doc")), "passages")
     several = contents.groupBy("anchor").count().filter("count > 1").select("anchor")
     unsettled = contents.join(several, "anchor", "left_semi").select("run", F.col("first_doc").alias("doc_id"))
-    windows = keep(single_windows(rows, unit, twice, unsettled), "passages")
+    windows = keep(single_windows(rows, unit, unsettled), "passages")
     first_windows = windows.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_doc"))
     removed = [
         found.join(first, ["anchor", "run"]).filter("doc_id > first_doc").select("doc_id", "place")

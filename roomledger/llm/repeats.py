@@ -38,13 +38,13 @@ class Unit:
     sketch_bits: int = 20
 
     def fitted(self, documents: DataFrame, most_bits: int = 29) -> Unit:
-        """With about four cells for each expected anchor, up to ``2**most_bits``.
+        """With two to four cells for each expected anchor, up to ``2**most_bits``.
 
         Beyond that the sketch only filters less: more unique runs are grouped.
         """
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         anchors = 2 * size / (6 if self.words else 1) / (self.length - self.gram + 2)
-        return replace(self, sketch_bits=min(max(20, int(4 * anchors).bit_length()), most_bits))
+        return replace(self, sketch_bits=min(max(20, int(2 * anchors).bit_length()), most_bits))
 
     @property
     def slice_bytes(self) -> int:
@@ -205,29 +205,104 @@ def _content_of_document(content: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     return T.mix(content ^ T.mix(doc_id.astype(np.int64).view(T.U64), 3), 4)
 
 
-def single_windows(documents: DataFrame, unit: Unit, twice: Broadcast, unsettled: DataFrame) -> DataFrame:
-    """Every window of the unsettled (run, doc_id) pairs: anchor, run (the window's hash), doc_id, place."""
+def runs_again(documents: DataFrame, unit: Unit, wanted: DataFrame, shape: str, rows_from: Callable) -> DataFrame:
+    """Maps the runs of all wanted (run, doc_id) pairs, found again in the texts.
+
+    ``rows_from`` gets the runs, their documents and their texts' tags. A
+    sketch of the pairs may let a few more runs through, which changes nothing.
+    """
 
     def pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield _content_of_document(batch.column("run").to_numpy().view(T.U64), batch.column("doc_id").to_numpy())
 
-    wanted = documents.sparkSession.sparkContext.broadcast(merged_sketch(unsettled, pairs, unit.sketch_bits - 2, 1, 1))
+    chosen = documents.sparkSession.sparkContext.broadcast(merged_sketch(wanted, pairs, unit.sketch_bits - 2, 2, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_known, batches):
             ids = batch.column("doc_id").to_numpy()
             for texts in T.slices(batch.column("text"), unit.slice_bytes):
                 runs = runs_of(texts, unit)
-                runs = runs.pick(in_sketch(twice.value, runs.anchor))
                 doc = ids[texts.first_row + runs.row]
-                chosen = in_sketch(wanted.value, _content_of_document(runs.content, doc))
-                runs, doc = runs.pick(chosen), doc[chosen]
-                each, start, hashes = runs.windows(unit.length)
-                places = _places(_tags(texts)[runs.row[each]], start, np.ones(len(start), np.int64))
-                own = (runs.anchor[each].view(np.int64), hashes.view(np.int64), doc[each], places)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, own)), ["anchor", "run", "doc_id", "place"])
+                picked = in_sketch(chosen.value, _content_of_document(runs.content, doc))
+                runs = runs.pick(picked)
+                yield rows_from(runs, doc[picked], _tags(texts)[runs.row])
 
-    return documents.mapInArrow(run, RUNS)
+    return documents.mapInArrow(run, shape)
+
+
+def single_windows(documents: DataFrame, unit: Unit, wanted: DataFrame) -> DataFrame:
+    """Every window of the wanted (run, doc_id) pairs: anchor, run (the window's hash), doc_id, place."""
+
+    def rows(runs: Runs, doc: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+        each, start, hashes = runs.windows(unit.length)
+        places = _places(tags[each], start, np.ones(len(start), np.int64))
+        own = (runs.anchor[each].view(np.int64), hashes.view(np.int64), doc[each], places)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, own)), ["anchor", "run", "doc_id", "place"])
+
+    return runs_again(documents, unit, wanted, RUNS, rows)
+
+
+_RANK_BYTES = 6
+
+
+def ranked_windows(documents: DataFrame, unit: Unit, wanted: DataFrame) -> DataFrame:
+    """The wanted runs with the hashes of all their windows in one value: anchor, doc_id, place, ranks.
+
+    With the anchor's 64 bits, 48 more tell a window from any other.
+    """
+
+    def rows(runs: Runs, doc: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+        _, _, hashes = runs.windows(unit.length)
+        data = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_RANK_BYTES])
+        ends = np.concatenate([[0], np.cumsum(runs.count)]) * _RANK_BYTES
+        ranks = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+        own = (runs.anchor.view(np.int64), doc, _places(tags, runs.start, runs.count))
+        return pa.RecordBatch.from_arrays([*map(pa.array, own), ranks], ["anchor", "doc_id", "place", "ranks"])
+
+    return runs_again(documents, unit, wanted, "anchor long, doc_id long, place long, ranks binary", rows)
+
+
+def later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, place) of windows that an earlier document has.
+
+    Rows come sorted by anchor and doc_id. Between batches only the distinct
+    windows of the anchor in hand are remembered, with their first document.
+    """
+    last, seen, owner = None, np.zeros(0, T.U64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        anchor, doc, place = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "place"))
+        ranks = batch.column("ranks")
+        data = np.frombuffer(b"".join(ranks.to_pylist()), np.uint8).reshape(-1, _RANK_BYTES)
+        rank = np.zeros((len(data), 8), np.uint8)
+        rank[:, :_RANK_BYTES] = data
+        rank = rank.view("<u8").ravel()
+        count = place & 127
+        row = np.repeat(np.arange(len(place)), count)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        if last != anchor[0]:
+            seen, owner = seen[:0], owner[:0]
+        known = len(seen)
+        group = np.concatenate([np.full(known, anchor[0]), anchor[row]])
+        rank, whose = np.concatenate([seen, rank]), np.concatenate([owner, doc[row]])
+        order = np.lexsort((whose, rank, group))
+        begins = np.ones(len(order), bool)
+        begins[1:] = (np.diff(group[order]) != 0) | (np.diff(rank[order]) != 0)
+        first = np.empty_like(whose)
+        first[order] = whose[order][np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+        last = anchor[-1]
+        keep = order[begins & (group[order] == last)]
+        seen, owner = rank[keep], whose[keep]
+        late = np.flatnonzero((whose > first)[known:])
+        # Neighbouring windows of a run become one row again.
+        joint = np.diff(late, prepend=-2) != 1
+        joint[1:] |= row[late[1:]] != row[late[:-1]]
+        at = np.flatnonzero(joint)
+        size = np.diff(np.append(at, len(late)))
+        begin = late[at]
+        places = (place[row[begin]] & ~127) + (nth[begin] << 7) + size
+        yield pa.RecordBatch.from_arrays([pa.array(doc[row[begin]]), pa.array(places)], ["doc_id", "place"])
 
 
 def covered(places: np.ndarray, tag: int, size: int, length: int) -> np.ndarray:
