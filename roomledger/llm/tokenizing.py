@@ -76,9 +76,14 @@ def text_slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[in
 def ids_by_text(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, and the end of each text in it.
 
-    For tokenizers that drop white space and never join what it separates.
+    For tokenizers that lower-case, drop white space and never join what it
+    separates, nor a letter and a punctuation mark.
     """
-    words = pc.ascii_split_whitespace(texts)
+    # Fewer distinct words: ASCII letters in lower case, and a comma or full stop
+    # after a letter on its own. The tokenizer does both itself; special strings
+    # are left as they are.
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([,.])(\s|\z)", r"\1 \2\3")
+    words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
     first = words.offsets.to_numpy().astype(np.int64)
     coded = pc.dictionary_encode(words.flatten())
     encoded = word_ids(definition)(coded.dictionary.to_pylist())

@@ -19,6 +19,7 @@ ODD_TEXTS = [
     None, "", " ", "  ", "   ", "\n \n", "a  b   c", "a\n b \n\n  c ", "it's 12 o'clock,  no?",
     " x  y", "x  y  ", "ends <|endoftext|> here", "a\n <|endoftext|>b", "é é ﬁ İ Σς ΑΣ",
     "\x1c \x85 x", "漢字 かな 🙂🙂 ‍", "<|startoftext|>Hi", "word " * 9000, "a\t b\x0b c\x0c d",
+    "It's. A.B., end,, Ok!. É. 5. <|ENDOFTEXT|>.", "x.", "a,b. c,",
 ]
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
