@@ -26,6 +26,15 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, whatever the session
+    time zone: differences of two are the time that a wall clock shows between them."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.date_diff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def dec(value: Decimal | str | int) -> Column:
     """An exact decimal literal with the value's own precision and scale."""
     return F.lit(Decimal(str(value)))

@@ -11,6 +11,8 @@ shared folder, which keeps plans short and survives lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,18 @@ def identity_edges(clean_bookings: DataFrame, rules: VenueRules = RULES) -> Data
 
 
 def guest_identity_clusters(
-    clean_bookings: DataFrame, rules: VenueRules = RULES, max_rounds: int = 100
+    clean_bookings: DataFrame, rules: VenueRules = RULES, max_rounds: int | None = None
 ) -> DataFrame:
     """Cluster of each booking: the smallest booking number of its component, and
-    the component's size. Unlinked bookings are clusters of one."""
+    the component's size. Unlinked bookings are clusters of one.
+
+    Runs until no label changes; ``max_rounds`` makes it fail beyond that many rounds.
+    """
     edges = cut_lineage(identity_edges(clean_bookings, rules))
     labels = cut_lineage(
         clean_bookings.select("booking_number", F.col("booking_number").alias("label"))
     )
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         key_labels = (
             edges.join(labels, "booking_number").groupBy("key").agg(F.min("label").alias("key_label"))
         )

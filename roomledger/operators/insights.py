@@ -18,6 +18,7 @@ from roomledger.functions.expressions import (
     ratio,
     sum_or_zero,
     trim_spaces,
+    wall_clock_micros,
 )
 from roomledger.functions.joins import broadcast_if
 
@@ -72,9 +73,7 @@ def booking_lead_time(clean_bookings: DataFrame) -> DataFrame:
     The difference is taken on wall-clock values, so it does not depend on
     the session time zone. Negative means entered after the visit.
     """
-    lead = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("start_time")).cast("double") / F.lit(
-        3_600_000_000.0
-    )
+    lead = (wall_clock_micros("start_time") - wall_clock_micros("created")) / F.lit(3_600_000_000.0)
     rows = clean_bookings.filter(
         F.col("created").isNotNull() & F.col("start_time").isNotNull()
     ).select("location", month_start("start_time").alias("month"), lead.alias("lead_hours"))
@@ -174,15 +173,19 @@ def device_activity(corrected_sales: DataFrame) -> DataFrame:
 
 
 def transaction_baskets(assigned_sales: DataFrame) -> DataFrame:
-    """One row per till transaction: lines, items, totals, time, device and sites."""
+    """One row per till transaction: lines, items, totals, time, device and sites.
+
+    A transaction has few lines, so its distinct items and sites are gathered
+    as small sets in the same pass as the sums.
+    """
     return assigned_sales.groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.count_distinct("item").cast("bigint").alias("n_items"),
+        F.size(F.collect_set("item")).cast("bigint").alias("n_items"),
         F.sum("gross_sales").cast(MONEY_SUM).alias("gross"),
         F.sum("corrected_total_net").cast(MONEY_SUM).alias("corrected"),
         F.min("date").alias("first_time"),
         F.min("device_id").alias("device_id"),
-        F.count_distinct("location").cast("bigint").alias("n_locations"),
+        F.size(F.collect_set("location")).cast("bigint").alias("n_locations"),
         F.bool_or("is_mapped").alias("has_player_item"),
     )
 
@@ -402,3 +405,52 @@ def customer_list_reconciliation(
         F.coalesce(F.col("_canceled"), F.lit(0)).cast("bigint").alias("counted_cancellations"),
         (counted_bookings - F.col("listed_bookings")).cast("bigint").alias("difference"),
     )
+
+
+def refund_audit(assigned_sales: DataFrame) -> DataFrame:
+    """Till refunds per device, site and month, and the money that the correction zeroes.
+
+    A refund is a line with a negative net. Only groups with a refund are
+    listed; refund_share compares them with all lines of the same group.
+    """
+    refund = F.col("net_sales") < 0
+    grouped = assigned_sales.groupBy("device_id", "location", month_start("date").alias("month")).agg(
+        F.count_if(refund).cast("bigint").alias("n_refunds"),
+        F.count_distinct(F.when(refund, F.col("transaction_id"))).cast("bigint").alias("n_transactions"),
+        F.sum(F.when(refund, F.col("net_sales"))).cast(MONEY_SUM).alias("refunded"),
+        F.sum(F.when(refund, F.col("corrected_total_net") - F.col("net_sales"))).cast(MONEY_SUM).alias("zeroed"),
+        F.min(F.when(refund, F.col("net_sales"))).alias("largest_refund"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    return grouped.filter("n_refunds > 0").withColumn("refund_share", ratio(F.col("n_refunds"), F.col("_lines"))).drop("_lines")
+
+
+def room_capacity_use(clean_bookings: DataFrame, capacities: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """Players per live session against each room's capacity.
+
+    Sessions are counted per room and party size first, so the join meets a
+    few rows per room. Rooms without a session stay, with NULL ratios.
+    """
+    sizes = (
+        clean_bookings.filter(is_live(rules=rules) & F.col("participants").isNotNull())
+        .groupBy("escape_room", "participants").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    n, players, capacity = F.col("_n"), F.col("participants"), F.col("capacity")
+    return (
+        capacities.join(sizes, "escape_room", "left")
+        .groupBy("escape_room", "capacity")
+        .agg(
+            total(n).alias("sessions"),
+            total(n * players).alias("players"),
+            total(F.when(players < capacity, n)).alias("below_capacity"),
+            total(F.when(players > capacity, n)).alias("over_capacity"),
+        )
+        .select(
+            "escape_room", "capacity", "sessions", "players",
+            F.try_divide("players", "sessions").alias("avg_players"),
+            "below_capacity", "over_capacity",
+            F.try_divide("below_capacity", "sessions").alias("below_share"),
+            F.try_divide(F.col("players"), F.col("sessions") * capacity).alias("fill"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import ntz, ratio
+from roomledger.functions.expressions import ratio, wall_clock_micros
 from roomledger.operators.lookup import mapped_items
 from roomledger.functions.joins import broadcast_if
 from roomledger.functions.windows import running_sum_before
@@ -101,52 +101,47 @@ def split_multi_site_bookings(
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-def _wall_clock_micros(column: str):
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col(column))
-
-
 def match_custom_amounts(
     sales: DataFrame, calendar: DataFrame, rules: VenueRules = RULES
 ) -> DataFrame:
     """Tie custom-amount till lines to the nearest scheduled event of the same day.
 
-    A band join: events are placed in time buckets as wide as the tolerance
-    and copied into the neighbouring buckets, so each distinct payment time
-    meets only the events within reach, never a whole day's calendar. Among
-    events within the tolerance the smallest gap wins, ties by smallest id.
-    Distinct payment times are matched and joined back, so identical lines
-    are kept and matched alike.
+    Payment times and event starts of a day are put in one order, in which
+    each payment time sees the last start before it and the next one after it;
+    the nearer of the two wins if it is within the tolerance, ties by smallest
+    id. No payment is paired with more than those two, so the work grows with
+    the rows. Identical lines are kept and matched alike.
     """
-    tol_us = int(rules.match_tolerance.total_seconds() * 1_000_000)
+    tolerance = int(rules.match_tolerance.total_seconds() * 1_000_000)
     candidates = sales.filter(
         (F.col("item") == F.lit(rules.custom_amount_item)) & F.col("date").isNotNull()
     )
-    times = candidates.select(F.col("date").alias("_ts")).distinct().withColumn(
-        "_bucket", F.floor(_wall_clock_micros("_ts") / F.lit(tol_us))
-    )
-    events = calendar.filter(F.col("start_time").isNotNull()).select(
-        F.col("event_id").alias("_event_id"),
-        F.col("start_time").alias("_start"),
-        F.col("location").alias("_event_location"),
-        F.explode(
-            F.array(*[F.floor(_wall_clock_micros("start_time") / F.lit(tol_us)) + F.lit(d) for d in (-1, 0, 1)])
-        ).alias("_bucket"),
-    )
-    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_ts")))
-    pairs = times.join(events, "_bucket", "inner").filter(
-        (F.col("_ts").cast("date") == F.col("_start").cast("date")) & (gap <= F.lit(tol_us))
-    )
-    best = pairs.groupBy("_ts").agg(
-        F.min(F.struct(gap.alias("gap"), F.col("_event_id").alias("event_id"), F.col("_event_location").alias("loc"))).alias("_best")
-    )
+    event = F.struct(F.col("event_id"), F.col("location"))
+    starts = calendar.filter(F.col("start_time").isNotNull() & F.col("event_id").isNotNull())
+    starts = starts.groupBy(F.col("start_time").alias("_ts")).agg(F.min(event).alias("_event"))
+    starts = starts.withColumn("_start", F.struct(wall_clock_micros("_ts").alias("at"), F.col("_event").alias("event")))
+    moments = starts.select("_ts", "_start").unionByName(
+        candidates.select(F.col("date").alias("_ts")).distinct(), allowMissingColumns=True
+    )
+    by_day = Window.partitionBy(F.col("_ts").cast("date"))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    nearest = [
+        F.last("_start", ignorenulls=True).over(by_day.orderBy(order).rangeBetween(*so_far))
+        for order in (F.col("_ts").asc(), F.col("_ts").desc())
+    ]
+    seen = moments.withColumn("_before", nearest[0]).withColumn("_after", nearest[1]).filter("_start is null")
+    gaps = [
+        F.when(F.col(c).isNotNull(), F.struct(F.abs(wall_clock_micros("_ts") - F.col(c)["at"]).alias("gap"), F.col(c)["event"].alias("event")))
+        for c in ("_before", "_after")
+    ]
+    best = seen.select("_ts", F.least(*gaps).alias("_best")).filter(F.col("_best.gap") <= tolerance)
     joined = candidates.join(best, candidates["date"] == best["_ts"], "left")
     return joined.select(
         "date",
         "gross_sales",
         "transaction_id",
-        F.col("_best.event_id").cast("bigint").alias("event_id"),
-        F.col("_best.loc").alias("event_location"),
+        F.col("_best.event.event_id").cast("bigint").alias("event_id"),
+        F.col("_best.event.location").alias("event_location"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import dec, ntz
+from roomledger.functions.expressions import dec, ntz, wall_clock_micros
 
 CATEGORICAL = ["location", "escape_room"]
 # Category value standing for a missing room or site.
@@ -42,7 +42,7 @@ NUMERIC = [
 
 def risk_features(clean_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
     """Model features of each booking, known when the booking is entered."""
-    lead_hours = F.timestamp_diff("HOUR", F.col("created"), F.col("start_time")).cast("double")
+    lead_hours = (wall_clock_micros("start_time") - wall_clock_micros("created")) / 3_600_000_000.0
     paid, net = F.col("total_paid"), F.col("total_net")
     deposits = [dec(v) for v in rules.exempt_paid if v > 0]
     return clean_bookings.select(

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
+from roomledger.functions.expressions import month_start
 from roomledger.operators import approx, cleaning, identity, insights, lookup, reconcile, reports, revenue, risk, trends
 from roomledger.plans.context import VenueData
-from roomledger.sources.sinks import publish_report
+from roomledger.sources.sinks import keep_table, publish_report
 
 ON_SITE_OUT = ["date", "item", "count", "gross_sales", "net_sales", "tax", "transaction_id", "device_id"]
 
@@ -24,8 +25,8 @@ ON_SITE_OUT = ["date", "item", "count", "gross_sales", "net_sales", "tax", "tran
 
 
 def clean_bookings(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
-    """One current row per booking number, rooms trimmed (the clean bookings table)."""
-    return VenueData(spark, data_dir, rules).clean_bookings
+    """One current row per booking number, rooms trimmed, kept as table ``clean_bookings``."""
+    return keep_table(VenueData(spark, data_dir, rules).clean_bookings, "clean_bookings")
 
 
 def booking_key_violations(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
@@ -39,8 +40,8 @@ def booking_status_changes(spark: SparkSession, data_dir: str, rules: VenueRules
 
 
 def correct_booking_revenue(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
-    """Clean bookings with ``corrected_total_net``."""
-    return VenueData(spark, data_dir, rules).corrected_bookings.select(
+    """Clean bookings with ``corrected_total_net``, kept as table ``corrected_bookings``."""
+    return keep_table(VenueData(spark, data_dir, rules).corrected_bookings, "corrected_bookings").select(
         "booking_number", "total_net", "total_paid", "corrected_total_net"
     )
 
@@ -64,8 +65,9 @@ def correct_on_site_revenue(spark: SparkSession, data_dir: str, rules: VenueRule
 
 
 def build_room_lookup(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
-    """Room lookup: category, till item (or the unmapped marker) and inferred site."""
-    return VenueData(spark, data_dir, rules).room_lookup
+    """Room lookup: category, till item (or the unmapped marker) and inferred site,
+    kept as table ``room_lookup``."""
+    return keep_table(VenueData(spark, data_dir, rules).room_lookup, "room_lookup")
 
 
 def flag_mapped_items(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
@@ -88,8 +90,11 @@ def ingest_on_site_payments_frame(data: VenueData) -> DataFrame:
 
 
 def ingest_on_site_payments(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
-    """Clean till lines: corrected revenue, mapped flag and attributed site."""
-    return ingest_on_site_payments_frame(VenueData(spark, data_dir, rules)).select(
+    """Clean till lines: corrected revenue, mapped flag and attributed site, kept as
+    table ``clean_on_site_payments`` with a partition for each month."""
+    lines = ingest_on_site_payments_frame(VenueData(spark, data_dir, rules))
+    monthly = lines.withColumn("month", month_start("date").cast("date"))
+    return keep_table(monthly, "clean_on_site_payments", ["month"]).select(
         *ON_SITE_OUT, "corrected_total_net", "is_mapped", "location"
     )
 
@@ -485,3 +490,14 @@ def guest_identity_clusters(spark: SparkSession, data_dir: str, rules: VenueRule
 def cancellation_risk_scores(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
     """Cancellation risk of bookings visiting after the analysed span."""
     return risk.cancellation_risk_scores(VenueData(spark, data_dir, rules).clean_bookings, rules=rules)
+
+
+def refund_audit(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till refunds per device, site and month, with the money left out of corrected revenue."""
+    return insights.refund_audit(VenueData(spark, data_dir, rules).assigned_sales)
+
+
+def room_capacity_use(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """How full each room's sessions are, to see rooms often played below capacity."""
+    d = VenueData(spark, data_dir, rules)
+    return insights.room_capacity_use(d.clean_bookings, d.raw.room_capacities, rules)

@@ -62,7 +62,7 @@ def upsert_booking_exports(
     raw = VenueData(spark, data_dir, rules).raw.bookings
     for batch in export_batches(raw):
         store.merge(batch)
-    return store.current().select(*[c for c in SHOWN_BOOKING_COLUMNS if c != "location"])
+    return store.current().select(*SHOWN_BOOKING_COLUMNS)
 
 
 def stream_booking_ingest(

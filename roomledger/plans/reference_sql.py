@@ -365,7 +365,7 @@ FROM monthly
 """
 
 UPSERT_BOOKING_EXPORTS = _BASE + """
-SELECT booking_number, start_time, escape_room, status, total_net, total_paid, total_due, exported_at FROM cb
+SELECT booking_number, start_time, escape_room, location, status, total_net, total_paid, total_due, exported_at FROM cb
 """
 
 STREAM_BOOKING_INGEST = _BASE + """

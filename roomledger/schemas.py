@@ -36,6 +36,7 @@ ROOM_ACTIVE_PERIODS_DDL = "escape_room STRING, start_date DATE, end_date DATE"
 EVENT_CALENDAR_DDL = (
     "event_id BIGINT, start_time TIMESTAMP_NTZ, location STRING, event_name STRING, guests INT"
 )
+ROOM_CAPACITIES_DDL = "escape_room STRING, capacity INT"
 BOOKING_SHARES_DDL = "booking_number STRING, location STRING, weight INT"
 
 TABLE_DDL = {
@@ -45,6 +46,7 @@ TABLE_DDL = {
     "booking_categories": BOOKING_CATEGORIES_DDL,
     "room_till_items": ROOM_TILL_ITEMS_DDL,
     "room_active_periods": ROOM_ACTIVE_PERIODS_DDL,
+    "room_capacities": ROOM_CAPACITIES_DDL,
     "event_calendar": EVENT_CALENDAR_DDL,
     "booking_shares": BOOKING_SHARES_DDL,
 }

@@ -62,6 +62,17 @@ def write_table(
     writer.save(path)
 
 
+def keep_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a kept table to a fresh shared folder and return it as read back.
+
+    Later jobs of the session find the newest version as view ``name``; a run
+    that fails leaves the version before it in place.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    write_table(df, path, partition_by)
+    return publish_report(df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns), name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder and cut its lineage.
 

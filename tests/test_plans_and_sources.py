@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomledger.operators.cleaning import mask_revenue, merge_export_columns, patch_rows
 from roomledger.plans import jobs
+from roomledger.plans.context import VenueData
 from roomledger.schemas import schema_of
 from roomledger.sources.tables import combine_exports, load_csv
 
@@ -32,13 +33,22 @@ def test_reports_stay_in_the_jvm_without_cartesian_products(spark, sf001, name):
 
 
 def test_lookup_joins_are_broadcast(spark, sf001):
-    df = jobs.ingest_on_site_payments(spark, sf001)
+    # The job itself returns the table it wrote, so look at the plan that fills it.
+    df = jobs.ingest_on_site_payments_frame(VenueData(spark, sf001))
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
 
+def test_kept_tables_are_found_by_name(spark, sf0001):
+    for job, name in ((jobs.clean_bookings, "clean_bookings"), (jobs.build_room_lookup, "room_lookup")):
+        assert job(spark, sf0001).count() == spark.table(name).count() > 0
+    lines = jobs.ingest_on_site_payments(spark, sf0001)
+    kept = spark.table("clean_on_site_payments")
+    assert lines.count() == kept.count() and "month" in kept.columns
+
+
 def test_scans_are_pruned(spark, sf001):
     df = jobs.monthly_booking_summary(spark, sf001)
     df.collect()
