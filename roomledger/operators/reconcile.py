@@ -22,8 +22,7 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
     (lower-cased "first last", day of visit, net). With b bookings and t lines
     under one key, the first min(b, t) lines in full-row order are removed;
     NULL key parts never match. One left join tags each line with its key's
-    booking count (one row per key on the right, so a hot key on the left
-    is split by adaptive skew handling); only tagged lines are numbered, and
+    booking count (one row per key on the right); only tagged lines are numbered, and
     identical lines are collapsed with a count first, so repeats
     of one line cost one row. Lines are numbered by range blocks rather than
     one window per key, so a key holding most lines still spans many tasks.
