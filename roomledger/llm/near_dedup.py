@@ -32,7 +32,7 @@ class Forest:
     shortest prefix that makes candidates, neighbours looked at, and how far
     below the wanted similarity an estimate may lie (four standard errors)."""
 
-    shingle_words: int = 4
+    shingle_words: int = 5
     similarity: float = 0.8
     trees: int = 16
     depth: int = 8
@@ -226,5 +226,5 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def group_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-equal documents, of which training needs one each."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Groups of near-equal documents by shingles of four words, of which training needs one each."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), Forest(shingle_words=4))

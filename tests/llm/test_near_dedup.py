@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 from roomledger.llm.components import connected_components
-from roomledger.llm.near_dedup import near_duplicates
+from roomledger.llm.near_dedup import Forest, near_duplicates
 
 
 def _shingles(text):
@@ -48,7 +48,8 @@ def test_groups_equal_all_pairs(spark, sf001):
         docs.append((10_000 + i, " ".join(own).upper() if i % 7 == 0 else " ".join(own)))
     docs += [(20_000, None), (20_001, ""), (20_002, "Two words"), (20_003, "two  WORDS"), (20_004, "?"), (20_005, " \n")]
     expected = _brute(docs)
-    out = near_duplicates(spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, node int").repartition(6)).collect()
+    rows = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, node int").repartition(6)
+    out = near_duplicates(rows, Forest(shingle_words=4)).collect()
     assert len(out) == len(docs)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == expected
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
