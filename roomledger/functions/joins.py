@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.config import RULES
+
 
 def rows_at_most(frames: Sequence[DataFrame], max_rows: int) -> bool:
     """True when the frames hold at most ``max_rows`` rows together.
@@ -19,7 +21,15 @@ def rows_at_most(frames: Sequence[DataFrame], max_rows: int) -> bool:
     return reduce(lambda a, b: a.unionByName(b), capped).count() <= max_rows
 
 
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+def broadcast_if(
+    df: DataFrame, small: bool | None = None, max_rows: int = RULES.max_broadcast_lookup_rows
+) -> DataFrame:
     """Mark ``df`` for broadcast when its size bound was proven, else leave the
-    choice of join to Spark (sort-merge, or adaptive broadcast at run time)."""
+    choice of join to Spark (sort-merge, or adaptive broadcast at run time).
+
+    A caller that has checked the bound passes the outcome as ``small``;
+    otherwise the rows of ``df`` itself are checked here.
+    """
+    if small is None:
+        small = rows_at_most([df], max_rows)
     return F.broadcast(df) if small else df

@@ -50,7 +50,9 @@ def guest_identity_clusters(
         clean_bookings.select("booking_number", F.col("booking_number").alias("label"))
     )
     for _ in count() if max_rounds is None else range(max_rounds):
-        key_labels = (
+        # Read back from storage, the labels of a hot key meet its edges in a
+        # join that Spark can split.
+        key_labels = cut_lineage(
             edges.join(labels, "booking_number").groupBy("key").agg(F.min("label").alias("key_label"))
         )
         proposed = (

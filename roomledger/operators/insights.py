@@ -26,7 +26,7 @@ MONEY_SUM = "decimal(20,2)"
 
 
 def party_size_distribution(
-    corrected_bookings: DataFrame, categories: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    corrected_bookings: DataFrame, categories: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Live bookings per room category, site and party size, with the size's share."""
     cats = categories.select(
@@ -107,7 +107,7 @@ def open_days(periods: DataFrame, rules: VenueRules = RULES) -> DataFrame:
 
 
 def room_utilization(
-    clean_bookings: DataFrame, periods: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    clean_bookings: DataFrame, periods: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Per room and month of the span: open days, live bookings, bookings per open
     day and live bookings on days the room was closed."""
@@ -128,7 +128,7 @@ def room_utilization(
     )
     covered = days.withColumn("_open", F.lit(True))
     booked = (
-        live.join(broadcast_if(covered, small), ["escape_room", "day"], "left")
+        live.join(broadcast_if(covered), ["escape_room", "day"], "left")
         .groupBy("escape_room", F.trunc("day", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("live_bookings"),

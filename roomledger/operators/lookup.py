@@ -23,7 +23,7 @@ def room_sites(
     categories: DataFrame,
     rules: VenueRules = RULES,
     *,
-    small: bool = True,
+    small: bool | None = None,
 ) -> DataFrame:
     """The site of each listed room of the room category: its smallest booked site.
 
@@ -95,14 +95,14 @@ def mapped_items(lookup: DataFrame, rules: VenueRules = RULES) -> DataFrame:
     )
 
 
-def _with_item_site(sales: DataFrame, lookup: DataFrame, rules: VenueRules, small: bool) -> DataFrame:
+def _with_item_site(sales: DataFrame, lookup: DataFrame, rules: VenueRules, small: bool | None) -> DataFrame:
     items = broadcast_if(mapped_items(lookup, rules), small)
     joined = sales.join(items, sales["item"] == items["_item"], "left")
     return joined.withColumn("is_mapped", F.col("_item").isNotNull())
 
 
 def flag_mapped_items(
-    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Add ``is_mapped``: the item is a room player item of the lookup.
 
@@ -134,7 +134,7 @@ def site_rule_location(rules: VenueRules = RULES) -> Column:
 
 
 def assign_sale_location(
-    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Add ``location`` (and ``is_mapped``) to every till line; never drops or multiplies.
 
@@ -148,7 +148,7 @@ def assign_sale_location(
 
 
 def enrich_sales(
-    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Attach room and lookup site by item, keeping unmatched lines.
 
@@ -171,7 +171,7 @@ def enrich_sales(
 
 
 def filter_room_category(
-    clean_bookings: DataFrame, categories: DataFrame, category: str, *, small: bool = True
+    clean_bookings: DataFrame, categories: DataFrame, category: str, *, small: bool | None = None
 ) -> DataFrame:
     """Bookings whose room has ``category``, once each however many lookup rows match."""
     rooms = categories.filter(F.col("booking_category") == category).select("escape_room").distinct()
@@ -187,7 +187,7 @@ def distinct_rooms(clean_bookings: DataFrame) -> DataFrame:
     )
 
 
-def filter_active_periods(clean_bookings: DataFrame, periods: DataFrame, *, small: bool = True) -> DataFrame:
+def filter_active_periods(clean_bookings: DataFrame, periods: DataFrame, *, small: bool | None = None) -> DataFrame:
     """Bookings dated while their room was open (inclusive dates, NULL end = still open).
 
     A semi join on the room with a date-range condition, so a booking inside

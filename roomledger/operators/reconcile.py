@@ -13,6 +13,7 @@ from roomledger.operators.lookup import mapped_items
 from roomledger.functions.joins import broadcast_if
 from roomledger.functions.windows import running_sum_before
 from roomledger.schemas import ON_SITE_COLUMNS
+from roomledger.sources.sinks import cut_lineage
 
 
 def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) -> DataFrame:
@@ -21,8 +22,9 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
     A line's key is (lower-cased customer name, day, net); a booking's is
     (lower-cased "first last", day of visit, net). With b bookings and t lines
     under one key, the first min(b, t) lines in full-row order are removed;
-    NULL key parts never match. One left join tags each line with its key's
-    booking count (one row per key on the right); only tagged lines are numbered, and
+    NULL key parts never match, so such lines skip the join. One left join tags
+    each other line with its key's booking count; the counts are checkpointed, which
+    lets Spark split a hot key of the lines. Only tagged lines are numbered, and
     identical lines are collapsed with a count first, so repeats
     of one line cost one row. Lines are numbered by range blocks rather than
     one window per key, so a key holding most lines still spans many tasks.
@@ -32,7 +34,7 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
         F.col("date").cast("date").alias("_day"),
         F.col("net_sales").alias("_net"),
     ]
-    booking_keys = (
+    booking_keys = cut_lineage(
         clean_bookings.select(
             F.lower(F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))).alias("_name"),
             F.col("start_time").cast("date").alias("_day"),
@@ -43,7 +45,9 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("_b"))
     )
     keys = ["_name", "_day", "_net"]
-    tagged = sales.select(*ON_SITE_COLUMNS, *line_key).join(booking_keys, keys, "left")
+    keyed = sales.select(*ON_SITE_COLUMNS, *line_key)
+    complete = F.col("_name").isNotNull() & F.col("_day").isNotNull() & F.col("_net").isNotNull()
+    tagged = keyed.filter(complete).join(booking_keys, keys, "left")
     rest = tagged.filter(F.col("_b").isNull())
     distinct_lines = (
         tagged.filter(F.col("_b").isNotNull())
@@ -57,7 +61,8 @@ def drop_cross_source_duplicates(sales: DataFrame, clean_bookings: DataFrame) ->
     expanded = kept.select(
         *ON_SITE_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_keep"))).alias("_one")
     ).drop("_one")
-    return rest.select(*ON_SITE_COLUMNS).unionByName(expanded)
+    unkeyed = keyed.filter(~complete).select(*ON_SITE_COLUMNS)
+    return unkeyed.unionByName(rest.select(*ON_SITE_COLUMNS)).unionByName(expanded)
 
 
 def split_multi_site_bookings(
@@ -145,7 +150,7 @@ def match_custom_amounts(
 
 
 def infer_device_location(
-    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Each till device's likely site: the lookup site of most of its mapped lines.
 

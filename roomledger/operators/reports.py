@@ -131,7 +131,7 @@ def booking_revenue_by_location(corrected_bookings: DataFrame, rules: VenueRules
 
 
 def on_site_revenue_by_location(
-    corrected_sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    corrected_sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Monthly till revenue per site of each line's lookup row.
 
@@ -180,7 +180,7 @@ def location_performance(
 
 
 def room_on_site_summary(
-    corrected_sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool = True
+    corrected_sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:
     """Till revenue and units per matched room and period; unmatched lines fall under
     the unmapped marker after grouping."""
@@ -214,7 +214,7 @@ def room_performance(
     categories: DataFrame,
     rules: VenueRules = RULES,
     *,
-    small: bool = True,
+    small: bool | None = None,
 ) -> DataFrame:
     """Combined revenue, players, live bookings and revenue per booking by room.
 

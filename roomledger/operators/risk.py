@@ -3,9 +3,10 @@
 A logistic regression (Spark MLlib, trained with distributed tree
 aggregation) over features every booking carries when it is entered: lead
 time, party size, visit hour and weekday, month, site, room, coupon and
-promotion use and how much was paid up front. Past bookings (visit before
-``as_of``) with a known status are the training rows; bookings visiting from
-``as_of`` on are scored.
+promotion use and how much was paid up front, by the first export that holds
+the booking: later ones may already show the refund. Past bookings (visit
+before ``as_of``) with a known status are the training rows; bookings visiting
+from ``as_of`` on that still stand are scored.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
@@ -40,6 +41,21 @@ NUMERIC = [
 ]
 
 
+def with_first_payment(clean_bookings: DataFrame, exports: DataFrame) -> DataFrame:
+    """Current bookings with the net and paid amounts of their first export."""
+    first = exports.groupBy("booking_number").agg(
+        F.min(F.struct("exported_at", "total_net", "total_paid")).alias("_first")
+    )
+    joined = clean_bookings.drop("total_net", "total_paid").join(first, "booking_number")
+    return joined.select("*", "_first.total_net", "_first.total_paid").drop("_first")
+
+
+def is_canceled(rules: VenueRules = RULES) -> Column:
+    """Whether the status says cancelled, in any letter case and either spelling; false when unknown."""
+    spellings = [rules.canceled_status, "cancelled"]
+    return F.coalesce(F.lower("status").isin(*spellings), F.lit(False))
+
+
 def risk_features(clean_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
     """Model features of each booking, known when the booking is entered."""
     lead_hours = (wall_clock_micros("start_time") - wall_clock_micros("created")) / 3_600_000_000.0
@@ -79,7 +95,7 @@ def _pipeline() -> Pipeline:
 def training_rows(features: DataFrame, as_of: dt.datetime, rules: VenueRules = RULES) -> DataFrame:
     """Past bookings with a known status, labelled 1 when cancelled."""
     return features.filter((F.col("start_time") < ntz(as_of)) & F.col("status").isNotNull()).withColumn(
-        "label", (F.col("status") == F.lit(rules.canceled_status)).cast("double")
+        "label", is_canceled(rules).cast("double")
     )
 
 
@@ -88,27 +104,32 @@ def fit_cancellation_model(training: DataFrame) -> PipelineModel:
     return _pipeline().fit(training)
 
 
-def holdout_auc(features: DataFrame, as_of: dt.datetime, rules: VenueRules = RULES, seed: int = 7) -> float:
-    """Area under the ROC curve on a random 20% of past bookings held out of training."""
+def holdout_auc(features: DataFrame, as_of: dt.datetime, rules: VenueRules = RULES) -> float:
+    """Area under the ROC curve on the latest 20% of past visits, trained on those before."""
     rows = training_rows(features, as_of, rules)
-    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
-    model = fit_cancellation_model(train)
+    visit = wall_clock_micros("start_time")
+    cut = rows.agg(F.percentile_approx(visit, 0.8)).first()[0]
+    model = fit_cancellation_model(rows.filter(visit < cut))
+    test = rows.filter(visit >= cut)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return float(evaluator.evaluate(model.transform(test)))
 
 
 def cancellation_risk_scores(
-    clean_bookings: DataFrame, as_of: dt.datetime | None = None, rules: VenueRules = RULES
+    clean_bookings: DataFrame,
+    exports: DataFrame,
+    as_of: dt.datetime | None = None,
+    rules: VenueRules = RULES,
 ) -> DataFrame:
-    """Probability of cancellation for each booking visiting from ``as_of`` on.
+    """Probability of cancellation for each standing booking visiting from ``as_of`` on.
 
     ``as_of`` defaults to the end of the analysed span. ``risk_band`` cuts
     the probability at 0.1 and 0.3 into low, medium and high.
     """
     as_of = as_of or rules.span_end
-    features = risk_features(clean_bookings, rules)
+    features = risk_features(with_first_payment(clean_bookings, exports), rules)
     model = fit_cancellation_model(training_rows(features, as_of, rules))
-    upcoming = features.filter(F.col("start_time") >= ntz(as_of))
+    upcoming = features.filter((F.col("start_time") >= ntz(as_of)) & ~is_canceled(rules))
     scored = model.transform(upcoming)
     risk = vector_to_array(F.col("probability")).getItem(1)
     return scored.select(

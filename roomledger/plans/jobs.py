@@ -489,7 +489,8 @@ def guest_identity_clusters(spark: SparkSession, data_dir: str, rules: VenueRule
 
 def cancellation_risk_scores(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
     """Cancellation risk of bookings visiting after the analysed span."""
-    return risk.cancellation_risk_scores(VenueData(spark, data_dir, rules).clean_bookings, rules=rules)
+    d = VenueData(spark, data_dir, rules)
+    return risk.cancellation_risk_scores(d.clean_bookings, d.raw.bookings, rules=rules)
 
 
 def refund_audit(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import month_start, ntz
+from roomledger.functions.expressions import month_start
 from roomledger.operators import revenue
 from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
@@ -33,35 +33,16 @@ SHOWN_BOOKING_COLUMNS = [
 ]
 
 
-def export_batches(bookings: DataFrame) -> list[DataFrame]:
-    """The raw bookings as a sequence of export batches, one per month of export.
-
-    Exports taken in the same month arrive together; since the merge keeps the
-    newest version whatever the order, a batch holding several exports gives
-    the same table as applying them one at a time. Only the list of export
-    months (a few dozen values) comes to the driver.
-    """
-    month = month_start("exported_at")
-    months = [r[0] for r in bookings.select(month.alias("m")).distinct().orderBy("m").collect()]
-    # A plain range on the column reaches the Parquet scan as pushed filters.
-    return [
-        bookings.filter((F.col("exported_at") >= ntz(m)) & (F.col("exported_at") < ntz(_next_month(m))))
-        for m in months
-    ]
-
-
-def _next_month(m):
-    return m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1)
-
-
 def upsert_booking_exports(
     spark: SparkSession, data_dir: str, rules: VenueRules = RULES, target: str | None = None
 ) -> DataFrame:
-    """Merge the booking exports batch by batch into a kept clean bookings table."""
+    """Merge all waiting booking exports into a kept clean bookings table.
+
+    The newest version of a booking wins whatever the order of exports, so one
+    pass over all of them gives the same table as merging them one by one.
+    """
     store = BookingStore(spark, target or new_run_dir(spark, "clean_bookings"))
-    raw = VenueData(spark, data_dir, rules).raw.bookings
-    for batch in export_batches(raw):
-        store.merge(batch)
+    store.merge(VenueData(spark, data_dir, rules).raw.bookings)
     return store.current().select(*SHOWN_BOOKING_COLUMNS)
 
 
@@ -117,16 +98,19 @@ def refresh_reports(
     out = (out or new_run_dir(spark, "refresh")).rstrip("/")
     d = VenueData(spark, data_dir, rules)
     write_table(d.clean_bookings, f"{out}/clean_bookings")
+    stored_bookings = spark.read.parquet(f"{out}/clean_bookings")
+    d = d.with_frames(clean_bookings=stored_bookings)
     write_table(d.room_lookup, f"{out}/room_lookup")
+    stored_lookup = spark.read.parquet(f"{out}/room_lookup")
+    d = d.with_frames(clean_bookings=stored_bookings, room_lookup=stored_lookup)
     till = jobs.ingest_on_site_payments_frame(d).withColumn("month", month_start("date"))
     write_table(till, f"{out}/clean_on_site_payments", partition_by=["month"])
 
     stored_till = spark.read.parquet(f"{out}/clean_on_site_payments").drop("month")
-    stored_bookings = spark.read.parquet(f"{out}/clean_bookings")
     written = d.with_frames(
         clean_bookings=stored_bookings,
         corrected_bookings=revenue.correct_booking_revenue(stored_bookings, rules),
-        room_lookup=spark.read.parquet(f"{out}/room_lookup"),
+        room_lookup=stored_lookup,
         corrected_sales=stored_till,
         flagged_sales=stored_till,
         assigned_sales=stored_till,

@@ -12,8 +12,7 @@ only the versions that are newer than what the table holds for their number
   without loss or duplicates.
 
 Every merge reads only the two key columns of the table to decide what is
-new, and writes only the new versions. ``compact`` rewrites the current rows
-to a fresh folder when the history grows long.
+new, and writes only the new versions.
 """
 
 from __future__ import annotations
@@ -59,8 +58,3 @@ class BookingStore:
         if held is None:
             return self.spark.createDataFrame([], schema_of("bookings"))
         return latest_per_key(held, "booking_number", "exported_at").select(*BOOKING_COLUMNS)
-
-    def compact(self, new_path: str) -> "BookingStore":
-        """Write the current rows to ``new_path`` and return the store kept there."""
-        self.current().write.mode("errorifexists").parquet(new_path)
-        return BookingStore(self.spark, new_path)

@@ -10,7 +10,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSIONS = "version long, path string"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -73,6 +77,37 @@ def keep_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Da
     return publish_report(df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns), name)
 
 
+def write_version(df: DataFrame, folder: str) -> None:
+    """Write a kept table whole as its next version under ``folder``.
+
+    A version counts once its row in the list of versions is written, so a
+    run that stops half-way leaves the version before it in place.
+    """
+    spark = df.sparkSession
+    newest = _newest_version(spark, folder)
+    path = f"{folder}/tables/{uuid.uuid4().hex}"
+    write_table(df, path)
+    row = spark.createDataFrame([(newest[0] + 1 if newest else 0, path)], VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+
+
+def read_version(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version of the kept table under ``folder``; None before the first."""
+    newest = _newest_version(spark, folder)
+    return spark.read.parquet(newest[1]) if newest else None
+
+
+def _newest_version(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    try:
+        versions = spark.read.schema(VERSIONS).parquet(f"{folder}/versions")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = versions.orderBy(F.desc("version"), "path").first()
+    return tuple(newest) if newest else None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder and cut its lineage.
 

@@ -1,9 +1,9 @@
 """Structured Streaming ingestion of both feeds, restartable from checkpoints.
 
-Each stream reads Parquet files with the declared schema as they land. Sinks
-are exactly-once: the file sink commits each micro-batch through its
-metadata log, and ``foreachBatch`` writers key their output by batch id so a
-replayed batch rewrites identical rows. Nothing is dropped for lateness: the
+Each stream reads Parquet files with the declared schema as they land. A
+replayed micro-batch changes no result: the file sink commits each one through
+its metadata log, running totals are keyed by batch id, and merging a batch of
+bookings twice gives the same table. Nothing is dropped for lateness: the
 project defines no lateness limit, and the stateful aggregate keeps one row
 per (month, site), a state bounded by the calendar and the sites.
 """
@@ -19,16 +19,17 @@ from roomledger.operators.cleaning import latest_per_key, trim_room_names
 from roomledger.operators.lookup import assign_sale_location
 from roomledger.operators.revenue import correct_on_site_revenue
 from roomledger.schemas import BOOKING_COLUMNS, ON_SITE_COLUMNS, schema_of
+from roomledger.sources.sinks import cut_lineage, read_version, write_version
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream over the Parquet files landing in ``folder``, with the table's declared schema.
 
     ``file_glob`` picks the table's files when the folder holds other files too
-    (default ``<table>*.parquet``); each micro-batch takes ``files_per_batch``
-    new files.
+    (default ``<table>*.parquet``); each micro-batch takes up to
+    ``files_per_batch`` new files.
     """
     return (
         spark.readStream.schema(schema_of(table))
@@ -46,33 +47,45 @@ def _run_to_end(query) -> None:
 
 
 def stream_booking_ingest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, file_glob: str | None = None
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Stream booking export rows into the kept bookings table and return its current rows.
+    """Stream booking export rows into the kept bookings table and return it.
 
-    Rows are appended (room names trimmed) through the exactly-once file
-    sink; the table's current content is the latest export of each booking
-    number, so rows arriving late, after a newer export, never win. Run again
-    with the same checkpoint to resume after a stop.
+    Each micro-batch is merged into the table, which holds one row per booking
+    number: the latest export, room names trimmed. Rows arriving late, after a
+    newer export, never win, and merging a batch again changes nothing. Run
+    again with the same checkpoint to resume after a stop.
     """
-    rows = trim_room_names(read_stream(spark, source, "bookings", file_glob)).select(*BOOKING_COLUMNS)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = trim_room_names(batch).select(*BOOKING_COLUMNS)
+        held = read_version(batch.sparkSession, sink)
+        merged = rows if held is None else held.unionByName(rows)
+        write_version(latest_per_key(merged, "booking_number", "exported_at").select(*BOOKING_COLUMNS), sink)
+
     query = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
+        read_stream(spark, source, "bookings", file_glob, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(upsert)
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
     _run_to_end(query)
-    stored = spark.read.schema(schema_of("bookings")).parquet(sink)
-    return latest_per_key(stored, "booking_number", "exported_at").select(*BOOKING_COLUMNS)
+    kept = read_version(spark, sink)
+    return spark.createDataFrame([], schema_of("bookings")) if kept is None else kept
 
 
 def clean_till_stream(lines: DataFrame, lookup: DataFrame, rules: VenueRules = RULES) -> DataFrame:
     """Till lines with corrected revenue, mapped flag and attributed site.
 
-    The lookup is a small static frame joined to every micro-batch.
+    The lookup is computed once, so every micro-batch of a run sees the same one.
     """
-    return assign_sale_location(correct_on_site_revenue(lines, rules), lookup, rules, small=True)
+    return assign_sale_location(correct_on_site_revenue(lines, rules), cut_lineage(lookup), rules)
 
 
 def stream_on_site_ingest(

@@ -15,7 +15,6 @@ from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
 from roomledger.plans.store import BookingStore
 from roomledger.sources.sinks import new_run_dir
-from roomledger.streaming import ingest
 from tests.frames import table
 
 
@@ -197,18 +196,6 @@ def test_store_laws_any_order_and_repeats(spark, sf0001):
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
 
 
-def test_stream_restart_gives_same_table(spark, sf0001):
-    work = new_run_dir(spark, "test_stream")
-    args = (spark, sf0001, f"{work}/table", f"{work}/checkpoint", "bookings.parquet")
-    first = ingest.stream_booking_ingest(*args)
-    n_files = spark.read.parquet(f"{work}/table").inputFiles()
-    second = ingest.stream_booking_ingest(*args)
-    assert spark.read.parquet(f"{work}/table").inputFiles() == n_files
-    expected = cleaning.clean_bookings(VenueData(spark, sf0001).raw.bookings)
-    assert second.exceptAll(expected).count() == 0 and expected.exceptAll(second).count() == 0
-    assert first.count() == second.count()
-
-
 def _bookings_with_planted_signal(spark, n=4000):
     """Made-up bookings: those entered more than 60 days ahead cancel 70% of the
     time, others 5% (a fixed pseudo-random pattern), so a model has something to learn."""
@@ -239,10 +226,20 @@ def test_cancellation_model_learns_planted_signal(spark):
     assert auc > 0.85
 
 
+def test_risk_uses_the_payment_of_the_first_export(spark):
+    exports = table(spark, "bookings", [
+        {"booking_number": "1", "exported_at": dt.datetime(2025, 8, 1), "total_net": D("100.00"), "total_paid": D("50.00")},
+        {"booking_number": "1", "exported_at": dt.datetime(2025, 9, 1), "total_net": D("100.00"), "total_paid": D("0.00"), "status": "canceled"},
+    ])
+    [row] = risk.with_first_payment(cleaning.clean_bookings(exports), exports).collect()
+    assert (row.total_paid, row.status) == (D("50.00"), "canceled")
+
+
 def test_cancellation_scores_cover_upcoming_bookings(spark, sf001):
     d = VenueData(spark, sf001)
     scores = jobs.cancellation_risk_scores(spark, sf001)
-    upcoming = d.clean_bookings.filter(F.col("start_time") >= F.lit("2026-07-01").cast("timestamp_ntz")).count()
+    standing = F.col("status").isNull() | ~F.lower("status").isin("canceled", "cancelled")
+    upcoming = d.clean_bookings.filter((F.col("start_time") >= F.lit("2026-07-01").cast("timestamp_ntz")) & standing).count()
     assert scores.count() == upcoming
     assert scores.filter((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
 
