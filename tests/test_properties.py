@@ -221,9 +221,12 @@ def _bookings_with_planted_signal(spark, n=4000):
 
 def test_cancellation_model_learns_planted_signal(spark):
     rows = _bookings_with_planted_signal(spark)
-    features = risk.risk_features(rows)
-    auc = risk.holdout_auc(features, dt.datetime(2030, 1, 1))
-    assert auc > 0.85
+    auc = risk.holdout_auc(risk.risk_features(rows), dt.datetime(2030, 1, 1))
+    # No model can rank the latest fifth of visits better than the planted rule does.
+    latest = rows.filter(F.col("start_time") >= F.lit("2026-02-05").cast("timestamp_ntz"))
+    early = F.col("start_time") - F.col("created") > F.expr("interval '60' day")
+    rates = dict(latest.groupBy("status").agg(F.avg(early.cast("int"))).collect())
+    assert auc > (1 + rates["canceled"] - rates["confirmed"]) / 2 - 0.01
 
 
 def test_risk_uses_the_payment_of_the_first_export(spark):
