@@ -5,6 +5,10 @@ with a long common prefix stand next to each other, so a document's neighbours
 are its candidates: where few documents share a prefix a short one suffices,
 and in crowded regions the order itself reaches deeper. Candidates whose whole
 signatures agree enough are confirmed on their full shingle sets.
+
+Where more documents share a prefix than a neighbourhood holds, the order
+alone can miss links, as between a template and thousands of edited copies.
+There, documents that are still in different groups are compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm import textarrays as T
@@ -24,6 +28,8 @@ from roomledger.llm.repeats import ids_and_texts, in_sketch, merged_sketch
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Shingles in one part of a crowd; every document counts as some more, so that short ones do not pile up.
+_PART, _DOCUMENT = 500_000, 200
 
 
 @dataclass(frozen=True)
@@ -100,6 +106,16 @@ def signatures(rows: DataFrame, forest: Forest) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
+def _by_tree(forest: Forest) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")
+
+
+def prefixes(classes: DataFrame, forest: Forest) -> DataFrame:
+    """node and its shortest prefix in each tree, as one hash."""
+    start = F.substring("signature", F.col("tree") * 2 * forest.depth + 1, F.lit(2 * forest.shortest))
+    return classes.select("node", "signature", _by_tree(forest)).select("node", F.xxhash64("tree", start).alias("prefix"))
+
+
 def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
     """Pairs (a, b) of neighbours in any tree with their estimated similarity.
 
@@ -107,12 +123,10 @@ def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
     shortest length with any other leave before signatures are sorted.
     """
     width = 2 * forest.depth
-    tree = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")
-    prefix = F.substring("signature", F.col("tree") * width + 1, F.lit(2 * forest.shortest))
-    prefixes = classes.select("node", "signature", tree).select("node", F.xxhash64("tree", prefix).alias("prefix"))
-    shared = prefixes.groupBy("prefix").count().filter("count > 1").select("prefix")
-    crowded = prefixes.join(shared, "prefix", "left_semi").select("node").distinct()
-    rows = classes.join(crowded, "node", "left_semi").select("node", "signature", tree)
+    starts = prefixes(classes, forest)
+    shared = starts.groupBy("prefix").count().filter("count > 1").select("prefix")
+    crowded = starts.join(shared, "prefix", "left_semi").select("node").distinct()
+    rows = classes.join(crowded, "node", "left_semi").select("node", "signature", _by_tree(forest))
     rows = rows.withColumn("key", F.substring("signature", F.col("tree") * width + 1, F.lit(width)))
     least = forest.similarity - forest.slack
 
@@ -184,6 +198,98 @@ def confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def crowded_prefixes(classes: DataFrame, forest: Forest) -> DataFrame:
+    """node and prefix where more documents share one than a neighbourhood holds."""
+    starts = prefixes(classes, forest)
+    many = starts.groupBy("prefix").count().filter(F.col("count") > forest.neighbours + 1)
+    return keep(starts.join(many.select("prefix"), "prefix", "left_semi").select("node", "prefix"), "near")
+
+
+def crowds(crowded: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """node, crowd, own (group) and weight of documents that may lack links.
+
+    A crowd is what crowded prefixes of several groups connect.
+    """
+    grouped = classes.join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("own"), (F.col("n_shingles") + _DOCUMENT).alias("weight")
+    )
+    several = crowded.join(grouped.select("node", "own"), "node").groupBy("prefix")
+    several = several.agg(F.min("node").alias("head"), F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high")
+    met = connected_components(crowded.join(several, "prefix").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    return keep(grouped.join(met.withColumnRenamed("component", "crowd"), "node"), "near")
+
+
+def pairs_of_parts(members: DataFrame) -> DataFrame:
+    """node, own, part and pair: crowds in parts of bounded size, each part with each.
+
+    Large groups have parts to themselves, which never meet each other.
+    """
+    sizes = members.groupBy("crowd", "own").agg(F.sum("weight").alias("weight"))
+    sizes = sizes.withColumn("sole", F.when(F.col("weight") >= _PART, F.col("own").cast("string")).otherwise(""))
+    parts = sizes.groupBy("crowd", "sole").agg(F.ceil(F.sum("weight") / _PART).cast("int").alias("parts"))
+    part = F.xxhash64("crowd", "sole", "nth").alias("part")
+    each = parts.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("crowd", "sole", part)
+    a, b = (each.select("crowd", F.col("sole").alias(f"sole_{x}"), F.col("part").alias(x)) for x in "ab")
+    meet = a.join(b, "crowd").filter("a <= b and (sole_a <> sole_b or sole_a = '')")
+    meet = meet.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("part"), F.xxhash64("a", "b").alias("pair"))
+    placed = members.join(sizes.select("crowd", "own", "sole"), ["crowd", "own"]).join(parts, ["crowd", "sole"])
+    placed = placed.withColumn("nth", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    return placed.select("node", "own", part).join(meet, "part")
+
+
+def links_between_groups(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join all groups with similar enough sets, from one pair of parts.
+
+    Sets of common shingles come first: what most others resemble joins them
+    at once, and documents in one group are not compared.
+    """
+    node = table["node"].to_numpy()
+    part, group = (np.unique(table[x].to_numpy(), return_inverse=True)[1] for x in ("part", "own"))
+    sets = [np.frombuffer(x.as_buffer(), T.U64) for x in table["shingles"]]
+    size = np.array([len(x) for x in sets])
+    first = np.append(0, np.cumsum(size))
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(node)), size)[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(times)
+
+    def having(shingles: np.ndarray) -> np.ndarray:
+        return np.concatenate([holders[ends[s] - times[s] : ends[s]] for s in shingles])
+
+    two_parts, groups = part.any(), group.max() + 1
+    done = np.zeros(len(node), bool)
+    links = []
+    for i in np.argsort(-np.add.reduceat(times[shingle], first[:-1]) / size, kind="stable"):
+        if groups == 1:
+            break
+        done[i] = True
+        own = shingle[first[i] : first[i + 1]]
+        own = own[np.argsort(times[own], kind="stable")]
+        # A similar set lacks fewer shingles than these.
+        some = np.zeros(len(node), bool)
+        some[having(own[: len(own) * (100 - percent) // 100 + 1])] = True
+        some &= ~done & (group != group[i])
+        if two_parts:
+            some &= part != part[i]
+        others = np.flatnonzero(some)
+        if not len(others):
+            continue
+        common = np.bincount(having(own), minlength=len(node))[others]
+        others = others[100 * common >= percent * (size[i] + size[others] - common)]
+        joined, at = np.unique(group[others], return_index=True)
+        links += [(node[i], node[j]) for j in others[at]]
+        group[np.isin(group, joined)] = group[i]
+        groups -= len(joined)
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_in_crowds(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The links that crowds still lack between groups."""
+    percent = round(100 * forest.similarity)
+    compared = pairs_of_parts(members).join(sets.select("node", "shingles"), "node").groupBy("pair")
+    return keep(compared.applyInArrow(lambda table: links_between_groups(table, percent), "a long, b long"), "near")
+
+
 def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest linked doc_id), kept.
 
@@ -201,7 +307,9 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
         usable.withColumnRenamed("doc_id", "node").join(roots, ["node", "set_key"], "left_semi").dropDuplicates(["node", "set_key"]), "near"
     )
     pairs = keep(candidates(classes, forest).filter("a <> b"), "near")
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    crowded = crowded_prefixes(classes, forest)
+    nodes = nodes.unionByName(crowded.select("node")).distinct()
     sets = full_sets(rows, nodes, classes, forest)
     # First each document's likeliest partners; of the other pairs, only those
     # between different groups can still change anything.
@@ -217,6 +325,9 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
     same_id = signed.join(roots, "set_key").filter("doc_id <> node").groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("c"))
     same_id = same_id.filter("b <> c").select(F.col("b").alias("a"), F.col("c").alias("b"))
     links = links.unionByName(keep(confirmed(left, sets, forest), "near")).unionByName(same_id)
+    links = keep(links, "near")
+    groups = keep(connected_components(links), "near")
+    links = links.unionByName(links_in_crowds(crowds(crowded, classes, groups), sets, forest))
     groups = connected_components(links).select("node", F.col("component").alias("component_id"))
     joined = signed.drop("signature").join(roots, "set_key", "left").join(groups, "node", "left")
     component = F.coalesce("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")))

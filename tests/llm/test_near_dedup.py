@@ -55,6 +55,24 @@ def test_groups_equal_all_pairs(spark, sf001):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
+def test_thousands_of_copies_of_one_template(spark):
+    # Made-up copies with five edited words each: close to the template, less so to each other.
+    rng = np.random.default_rng(3)
+    template = [f"w{i}" for i in range(200)]
+    docs = [(5_000, " ".join(template))]
+    for i in range(4_000):
+        own = list(template)
+        for at in rng.choice(200, 5, replace=False):
+            own[at] = f"e{i}x{at}"
+        docs.append((i, " ".join(own)))
+    whole = _shingles(docs[0][1])
+    near = {i for i, t in docs if 100 * len(whole & _shingles(t)) >= 80 * len(whole | _shingles(t))}
+    rows = spark.createDataFrame(docs, "doc_id long, text string").repartition(6)
+    groups = {r.doc_id: r.component_id for r in near_duplicates(rows, Forest(shingle_words=4)).collect()}
+    assert len(near) > 3_000
+    assert {groups[i] for i in near} == {min(near)}
+
+
 def test_odd_ids(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (7, text), (9, "other words")], "doc_id long, text string")
