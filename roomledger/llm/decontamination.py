@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents.
 
 For every item, windows of the item's own length in words are compared with
-it. A window can only be similar if most of its shingles occur in the
+it; a shorter text is one window. A window can only be similar if most of its shingles occur in the
 benchmark, which leaves few windows. These get a SimHash fingerprint; byte
 blocks of the fingerprints index the items, so that every item within the
 Hamming radius shares a nearly equal block, and exact weighted similarity of
@@ -121,19 +121,22 @@ class Benchmark:
     def _compare(self, texts, shingles, first, hits, text, words, items, best) -> None:
         # Moving a window right to its first known shingle, as far as the text
         # goes, never lowers its similarity; so these starts suffice.
-        count = words - min(words, self.width) + 1
-        start = np.minimum(hits, first[text + 1] - words)
-        shared = np.searchsorted(hits, start + count) - np.searchsorted(hits, start)
-        good = (start >= first[text]) & (shared >= self.similarity * count)
+        # A text shorter than the item is one window with fewer shingles.
+        k = min(words, self.width)
+        whole = words - k + 1
+        length = np.minimum(words, first[text + 1] - first[text])
+        start = np.minimum(hits, first[text + 1] - length)
+        shared = np.searchsorted(hits, start + length - k + 1) - np.searchsorted(hits, start)
+        good = shared >= self.similarity * whole
         start, pick = np.unique(start[good], return_index=True)
-        text = text[good][pick]
+        text, counts = text[good][pick], (length - k + 1)[good][pick]
         for i in range(0, len(start), 4096):
-            s = start[i : i + 4096]
+            s, count = start[i : i + 4096], counts[i : i + 4096]
             # Bits are counted over the windows' own stretch of words only.
-            used = np.unique(s[:, None] + np.arange(count))
+            used = np.unique(s[:, None] + np.minimum(np.arange(whole), count[:, None] - 1))
             sums = _bit_sums(shingles[used])
             low = np.searchsorted(used, s)
-            prints = _fingerprints(sums[low + count] - sums[low], count)
+            prints = _fingerprints(sums[low + count] - sums[low], count[:, None])
             parts = prints.view(np.uint8).reshape(-1, 8)
             near = np.zeros((len(s), len(items)), bool)
             for block in range(8):
@@ -142,13 +145,13 @@ class Benchmark:
                 item = items[j]
                 if np.bitwise_count(prints[w] ^ item.fingerprint) > RADIUS:
                     continue
-                own = Counter(shingles[s[w] : s[w] + count].tolist())
+                own = Counter(shingles[s[w] : s[w] + count[w]].tolist())
                 common = (own & item.shingles).total()
-                score = common / (2 * count - common)
+                score = common / (int(count[w]) + whole - common)
                 row = texts.first_row + int(text[i + w])
                 key = (row, id(item))
                 if score >= self.similarity and (key not in best or score > best[key][2]):
-                    best[key] = (row, item.item_id, score, int(s[w] - first[text[i + w]]), words)
+                    best[key] = (row, item.item_id, score, int(s[w] - first[text[i + w]]), int(count[w]) + k - 1)
 
 
 def benchmark_blocks(

@@ -28,10 +28,10 @@ def _brute(docs, items, width=5, least=0.8):
             cut = lambda w: Counter(tuple(w[i : i + k]) for i in range(len(w) - k + 1))
             wanted = cut(own)
             scores = [
-                (a := (cut(words[s : s + len(own)]) & wanted).total()) / (2 * wanted.total() - a)
-                for s in range(len(words) - len(own) + 1)
+                (a := ((b := cut(words[s : s + len(own)])) & wanted).total()) / (b.total() + wanted.total() - a)
+                for s in range(max(len(words) - len(own), 0) + 1)
             ]
-            if scores and max(scores) >= least:
+            if max(scores) >= least:
                 found[doc_id, item_id] = round(max(scores), 6)
     return found
 
@@ -51,10 +51,13 @@ def test_finds_what_comparing_all_windows_finds(spark):
         if d % 3 == 0:
             item = item[rng.integers(0, 3) :]
         docs.append((d, " ".join([*words, *item, *rng.choice(vocabulary, rng.integers(0, 5))]).capitalize(), "x"))
+    # Items that lost words at an end, with nothing around them.
+    docs += [(200 + i, " ".join(_words(t)[i % 2 * 3 : -1]), "x") for i, t in items[:20]]
     docs += [(900, None, "x"), (901, "", "x"), (902, "?!", "x"), (903, "pad " * 50_000 + items[5][1], "x")]
     frame = spark.createDataFrame(docs, SHAPE)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = _brute([d for d in docs if d[0] != 903], items)
+    assert (207, 7) in expected
     for block_items in (1000, 7):
         rows = find_benchmark_items(frame, benchmark, block_items=block_items).collect()
         got = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in rows}
