@@ -8,6 +8,7 @@ the secrets in what is left; packing ends the pipeline.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.llm.decontamination import drop_contaminated
 from roomledger.llm.keep import keep
@@ -24,9 +25,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows that repeat an id and its text are one document. Texts without an id
+    are told apart by their hash, which comes after all usual ids.
+    """
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    keyed = docs.withColumns({"_key": F.coalesce(F.col("doc_id").cast("long"), by_text), "_text": F.sha2("text", 256)})
+    copies = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("not kept")
+    kept = keyed.join(copies.select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    return kept.dropDuplicates(["_key", "_text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, run
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -20,3 +20,11 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_dir):
     assert 0.6 * docs.count() < len(ids) < docs.count()
     packed = run(spark, odd_dir)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == ids
+
+
+def test_one_row_stays_of_repeated_rows_and_texts_without_ids(spark):
+    text, other, third = "one two three four five six", "six five four three two one", "a text of its own"
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, other), (None, other), (None, third), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, keep_one_of_each_group(spark, docs, "").collect()), key=str)
+    assert kept == [(1, text), (3, third), (None, other)]
