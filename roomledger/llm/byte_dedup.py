@@ -1,10 +1,9 @@
-"""Removing byte strings that an earlier document already has, by prefix doubling.
+"""Removing byte strings that an earlier document already has, by grouping hashes.
 
-Positions are ranked by the strings that begin there, as when a suffix array
-is built by doubling: first by short grams, then by pairs of that rank and the
-rank of a longer stretch, in sorted order. A position leaves as soon as its
-rank is unique. Ranks past the threshold settle whole stretches; only
-stretches that differ around an equal gram are ranked window by window.
+Positions are grouped by the strings that begin there: first by the hash of a
+short gram, then by that of a longer stretch. A position leaves as soon as no
+other shares its gram. Equal stretches past the threshold are settled whole;
+only stretches that differ around an equal gram are compared window by window.
 Positions are sampled so that every window of the threshold's length holds one.
 """
 
