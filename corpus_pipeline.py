@@ -20,8 +20,12 @@ from roomledger.llm.tokenizing import tokenizer_definition
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language that the model knows."""
-    return predict(docs, train(docs)).filter(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
+    """Documents with letters. The model gives each of them the nearest language it
+    learned, so texts in other languages stay too."""
+    model = train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, model).filter(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from corpus_pipeline import STAGES, keep_one_of_each_group, run
+from corpus_pipeline import STAGES, keep_known_languages, keep_one_of_each_group, run
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -28,3 +28,8 @@ def test_one_row_stays_of_repeated_rows_and_texts_without_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted(map(tuple, keep_one_of_each_group(spark, docs, "").collect()), key=str)
     assert kept == [(1, text), (3, third), (None, other)]
+
+
+def test_texts_stay_when_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in keep_known_languages(spark, docs, "").collect()] == [1]
