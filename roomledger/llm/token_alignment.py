@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -37,23 +37,32 @@ COUNTS = "n_a long, n_b long, n_groups long, n_links long"
 SPILLED = f"run long, row int, doc_id long, {COUNTS}, groups_sha256 string, part int, pairs binary, links binary"
 
 
+#: How the byte-level tokenizer parts a text before merging.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Strings that are encoded together, which saves most of the time.
+TOGETHER = 256
+
+
 class Vocabularies:
     """A byte-level BPE tokenizer (A) and a sentencepiece model (B), with each token's bytes."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=model)
         # Byte-level entries write printable bytes as themselves and the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-        entries = {i: entry for entry, i in self.a.get_vocab().items()}
-        self.bytes_a = [bytes(byte_of.get(c, 0) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
+        bpe = json.loads(definition)["model"]
+        ids = {bytes(map(byte_of.get, entry)): i for entry, i in bpe["vocab"].items() if set(entry) <= set(byte_of)}
+        made = [bpe["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in bpe["merges"]]
+        ids = {entry: i for entry, i in ids.items() if i < 256 or i <= made[-1]}
+        if made != list(range(256, 256 + len(made))) or sorted(ids.values()) != list(range(256 + len(made))):
+            raise ValueError("the tokenizer's ids must follow the order of its merges")
+        self.a = Encoding("a", pat_str=PARTS, mergeable_ranks=ids, special_tokens={})
+        self.bytes_a = sorted(ids, key=ids.get)
+        self.b = SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -62,17 +71,33 @@ class Vocabularies:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the model has pieces that span words, so texts cannot be cut at spaces")
 
-    def encode(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of a space and each string; none where either side does not give its bytes back."""
-        spaced = [f" {s}" for s in strings]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        # The model puts no space before an empty string.
-        b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode(strings, num_threads=1)]
-        for i, s in enumerate(spaced):
-            data = s.encode()
-            if data != b"".join([self.bytes_a[t] for t in a[i]]) or data != b"".join([self.bytes_b[t] for t in b[i]]):
-                a[i], b[i] = [], []
-        return a, b
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Ids of a text that starts with a space; None where either side does not give its bytes back."""
+        # The model puts a space before each text but an empty one.
+        a, b = self.a.encode_ordinary(text), self.b.encode(text[1:]) or [self.b.piece_to_id("▁")]
+        data = text.encode()
+        if data == b"".join([self.bytes_a[t] for t in a]) == b"".join([self.bytes_b[t] for t in b]):
+            return a, b
+        return None
+
+    def encode_all(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of a space and each string, on both sides, and which strings have none."""
+        a, b, failed = [], [], np.zeros(len(strings), bool)
+        # After a string that ends in white space, the next one's space would not stand alone.
+        alone = np.fromiter((not s or s[-1].isspace() for s in strings), bool, len(strings))
+        stops = np.union1d(np.arange(0, len(strings), TOGETHER), np.flatnonzero(alone) + 1)
+        for start, stop in zip(stops, np.append(stops[1:], len(strings))):
+            ids = self.encode(" " + " ".join(strings[start:stop])) if stop > start else ([], [])
+            if ids:
+                a += ids[0]
+                b += ids[1]
+                continue
+            for i in range(start, stop):
+                ids = self.encode(f" {strings[i]}")
+                failed[i] = not ids
+                a += ids[0] if ids else []
+                b += ids[1] if ids else []
+        return np.array(a, np.int64), np.array(b, np.int64), failed
 
 
 @lru_cache(maxsize=2)
@@ -126,15 +151,13 @@ def _joined(strings: pa.Array, cuts: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(lists, pa.scalar(separator, pa.large_string()))
 
 
-def align(strings: list[str], known: Vocabularies) -> Alignment:
+def align(strings: pa.Array, known: Vocabularies) -> Alignment:
     """Lines up the tokens of all strings at once, by the offsets where tokens end."""
-    ids, ends, counts = [], [], []
-    for tokens, token_bytes in zip(known.encode(strings), (known.bytes_a, known.bytes_b)):
-        counts.append(np.fromiter(map(len, tokens), np.int64, len(tokens)))
-        ids.append(np.fromiter(chain.from_iterable(tokens), np.int64, counts[-1].sum()))
-        sizes = np.fromiter(map(len, token_bytes), np.int64, len(token_bytes))
-        ends.append(np.cumsum(sizes[ids[-1]]))
-    string_ends = np.append(0, ends[0])[np.cumsum(counts[0])]
+    *ids, failed = known.encode_all(strings.to_pylist())
+    sizes = ([len(b) for b in table] for table in (known.bytes_a, known.bytes_b))
+    ends = [np.cumsum(np.array(size)[own]) for own, size in zip(ids, sizes)]
+    string_ends = np.cumsum(np.where(failed, 0, pc.binary_length(strings).to_numpy(zero_copy_only=False) + 1))
+    counts = [np.diff(np.searchsorted(end, string_ends, "right"), prepend=0) for end in ends]
     # Between two neighbouring ends lie bytes of one token on each side: one link.
     stops = np.union1d(*ends)
     a, b = (own[np.searchsorted(end, stops)] for own, end in zip(ids, ends))
@@ -177,11 +200,11 @@ def spill(documents: DataFrame, definition: str, model: bytes, parts: int) -> Da
         known = vocabularies(*shared.value)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in slices(batch.column("text"), 16 << 20):
+            for texts in slices(batch.column("text"), 8 << 20):
                 pieces, first = cut_at_spaces(texts)
                 coded = pieces.dictionary_encode()
                 codes = coded.indices.to_numpy(zero_copy_only=False)
-                found = align(coded.dictionary.to_pylist(), known)
+                found = align(coded.dictionary, known)
                 good = (np.diff(texts.offsets) > 0) & (_sums(found.n_a[codes] == 0, first) == 0)
                 each = np.diff(found.links)
                 listed = _joined(found.groups.take(coded.indices), first, ";").to_pylist()

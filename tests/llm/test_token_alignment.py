@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from roomledger.llm.frames import pack, unpack
 from roomledger.llm.token_alignment import align_tokens, merged, vocabularies
@@ -31,9 +32,11 @@ def _spans(ids, token_bytes):
 
 def plain_alignment(texts, known):
     """Links of each whole text from comparing byte ranges, and its groups as text."""
+    tokenizer = Tokenizer.from_str(_tokenizers()[0])
+    tokenizer.encode_special_tokens = True
     found = []
     for text in texts:
-        a = known.a.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = tokenizer.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = known.b.encode(text) if text else []
         joined = [b"".join(table[i] for i in ids) for table, ids in ((known.bytes_a, a), (known.bytes_b, b))]
         if not text or any(j != f" {text}".encode() for j in joined):
