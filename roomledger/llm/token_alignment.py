@@ -200,7 +200,7 @@ def spill(documents: DataFrame, definition: str, model: bytes, parts: int) -> Da
         known = vocabularies(*shared.value)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in slices(batch.column("text"), 8 << 20):
+            for texts in slices(batch.column("text"), 4 << 20):
                 pieces, first = cut_at_spaces(texts)
                 coded = pieces.dictionary_encode()
                 codes = coded.indices.to_numpy(zero_copy_only=False)
