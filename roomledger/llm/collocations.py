@@ -30,7 +30,7 @@ BYTES = np.arange(256, dtype=np.uint8)
 BYTES[65:91] += 32
 BYTES[list(b".,;:!?")] = 10
 #: Pairs of words that one group of tiles should hold at most.
-PAIRS_A_GROUP = 1 << 25
+PAIRS_A_GROUP = 1 << 23
 SPACE = pa.scalar(" ", pa.large_string())
 #: floor(1000000 * a * a / (l * r)), exact for counts of up to 15 digits.
 SCORE = """
@@ -160,7 +160,7 @@ def count_addresses(address: np.ndarray, times: np.ndarray | None = None) -> tup
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         langs = batch.column("lang").cast(pa.large_string()).dictionary_encode()
-        for texts in slices(batch.column("text"), 16 << 20):
+        for texts in slices(batch.column("text")):
             yield read_words(texts, langs.slice(texts.first_row, texts.rows))
 
 
