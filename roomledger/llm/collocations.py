@@ -310,8 +310,12 @@ def collocations(phrases: DataFrame, top: int = 2000, within: int = 50) -> DataF
     whole = scored.join(inner, ["lang", "phrase"], "left").filter(
         F.col("inside").isNull() | (F.col("inside") * 100 < F.col("a") * within)
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = whole.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # The best of each of many parts first, so that no task sorts all phrases of a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(64))
+    ranked = whole
+    for keys in (["lang", part], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     totals = phrases.filter("size = 0").select("lang", F.col("n").alias("_total"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "weakest.l", "weakest.r", F.col("_total").alias("n"), "weakest.score"

@@ -81,9 +81,9 @@ def ids_by_text(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarra
     """
     # Fewer distinct words: ASCII letters in lower case, and a comma or full stop
     # after a letter on its own. The tokenizer does both itself; special strings
-    # are left as they are.
+    # are left as they are, as is İ, whose lower case ends in a mark that joins what follows.
     plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([,.])(\s|\z)", r"\1 \2\3")
-    words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, r"<\||İ"), texts, plain))
     first = words.offsets.to_numpy().astype(np.int64)
     coded = pc.dictionary_encode(words.flatten())
     encoded = word_ids(definition)(coded.dictionary.to_pylist())

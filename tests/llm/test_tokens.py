@@ -12,7 +12,7 @@ import pytest
 
 from roomledger.llm.packing import pack_documents, packing_patterns
 from roomledger.llm.token_counts import count_texts, token_counts
-from roomledger.llm.tokenizing import load_tokenizer, tokenizer_definition
+from roomledger.llm.tokenizing import ids_by_text, load_tokenizer, tokenizer_definition
 
 # Made-up texts with runs of white space, special strings and odd letters.
 ODD_TEXTS = [
@@ -48,6 +48,18 @@ def test_counts_on_random_white_space():
     assert count_texts(pa.array(texts, pa.large_string()), definition).tolist() == expected
 
 
+@needs_tokenizers
+def test_ids_of_random_texts_equal_the_tokenizer():
+    definition = tokenizer_definition("word_bpe_49k.json")
+    rng = np.random.default_rng(6)
+    parts = ["İ", "İ.", "İ,", "I", ".", ",", " ", " ", "ß", "é", "e\u0301", "x", "Ǆ", "'s", "\n", "5", "漢", "ŉ", "\u0307"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 9))) for _ in range(30_000)]
+    ids, ends = ids_by_text(pa.array(texts, pa.large_string()), definition)
+    expected = load_tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, e, own in zip(texts, expected, np.split(ids, ends[:-1])) if e.ids != own.tolist()]
+    assert not wrong, wrong[:5]
+
+
 @needs_tokenizers
 def test_packing_keeps_every_token_once(spark):
     definition = tokenizer_definition("word_bpe_49k.json")
