@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.joins import broadcast_if, rows_at_most
 from roomledger.llm.keep import keep
+from roomledger.sources.sinks import new_run_dir, write_table
 
 CALL = ["conv_id", "call_id"]
 #: Type names of the schemas and what Spark calls such JSON values.
@@ -23,14 +24,14 @@ JSON_TYPES = {
 
 
 def calls_of(messages: DataFrame) -> DataFrame:
-    """The first call of each id in a conversation: turn, name and arguments as JSON text."""
+    """The first call of each id in a conversation: turn, place in its message, name and arguments as JSON text."""
     shape = "tool_calls array<struct<id:string,name:string,arguments:string>>"
-    call = F.explode(F.from_json("text", shape)["tool_calls"]).alias("call")
+    call = F.posexplode(F.from_json("text", shape)["tool_calls"]).alias("place", "call")
     return (
         messages.filter("role = 'assistant'").select("conv_id", "turn", call).filter("call.id is not null")
         .groupBy("conv_id", F.col("call.id").alias("call_id"))
-        .agg(F.min(F.struct("turn", "call.name", "call.arguments")).alias("call"))
-        .select(*CALL, "call.turn", "call.name", "call.arguments")
+        .agg(F.min(F.struct("turn", "place", "call.name", "call.arguments")).alias("call"))
+        .select(*CALL, "call.turn", "call.place", "call.name", "call.arguments")
     )
 
 
@@ -46,30 +47,35 @@ def results_of(messages: DataFrame) -> DataFrame:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and level of every call that waits for another one's result.
+    """conv_id, call_id and level of the calls that turn order does not put after what they use.
 
-    Calls that wait for nothing unfinished leave level by level; what never
-    gets free waits in a circle and has level -1.
+    In most conversations every used result belongs to an earlier call, so the
+    turns are an order already and no call is listed. In the others, calls that
+    wait for nothing unfinished leave round by round; what never gets free
+    waits in a circle and has level -1. Each round's calls go to the shared
+    folder, so that plans stay as small in the last round as in the first.
     """
-    needs = F.explode(F.regexp_extract_all("arguments", F.lit(r'"\$([A-Za-z0-9_-]+)"'), F.lit(1))).alias("needs")
-    waiting = calls.select(*CALL, needs)
-    known = calls.select("conv_id", F.col("call_id").alias("needs"))
-    waiting = keep(waiting.join(known, ["conv_id", "needs"], "left_semi").distinct(), "calls")
-    levels = waiting.select(*CALL, F.lit(-1).alias("level")).limit(0)
-    level = 0
-    left = waiting.select(*CALL).distinct().count()
+    spark = calls.sparkSession
+    uses = F.explode(F.regexp_extract_all("arguments", F.lit(r'"\$([A-Za-z0-9_-]+)"'), F.lit(1))).alias("needs")
+    known = calls.select("conv_id", F.col("call_id").alias("needs"), F.struct("turn", "place").alias("needed_at"))
+    waiting = calls.select(*CALL, F.struct("turn", "place").alias("at"), uses).join(known, ["conv_id", "needs"])
+    waiting = keep(waiting.select(*CALL, "needs", (F.col("needed_at") < F.col("at")).alias("back")).distinct(), "calls")
+    mixed = waiting.filter("not back").select("conv_id").distinct()
+    waiting = keep(waiting.join(mixed, "conv_id", "left_semi").drop("back"), "calls")
+    folder, level, left = new_run_dir(spark, "call-levels"), 0, waiting.count()
     while left:
         level += 1
         unfinished = waiting.select("conv_id", F.col("call_id").alias("needs")).distinct()
-        stuck = waiting.join(unfinished, ["conv_id", "needs"], "left_semi").select(*CALL).distinct()
-        still = keep(waiting.join(stuck, CALL, "left_semi"), "calls")
-        before, left = left, still.select(*CALL).distinct().count()
-        if left == before:
-            return levels.unionByName(still.select(*CALL, F.lit(-1).alias("level")).distinct())
-        free = waiting.select(*CALL).distinct().join(stuck, CALL, "left_anti")
-        levels = levels.unionByName(free.withColumn("level", F.lit(level)))
+        still = keep(waiting.join(unfinished, ["conv_id", "needs"], "left_semi"), "calls")
+        before, left = left, still.count()
+        stuck = left == before
+        done = still if stuck else waiting.join(still, CALL, "left_anti")
+        write_table(done.select(*CALL, F.lit(-1 if stuck else level).alias("level")).distinct(), f"{folder}/{level}")
+        if stuck:
+            break
         waiting = still
-    return levels
+    levels = calls.select(*CALL, F.lit(0).alias("level"))
+    return spark.read.schema(levels.schema).parquet(f"{folder}/*") if level else levels.limit(0)
 
 
 def _type_fits(wanted: Column, found: Column) -> Column:
@@ -80,11 +86,12 @@ def _type_fits(wanted: Column, found: Column) -> Column:
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame, broadcast_rows: int = 10_000) -> DataFrame:
-    """One row per tool call: conv_id, call_id, turn, level, status, problems, message.
+    """One row per tool call: conv_id, call_id, turn, place, level, status, problems, message.
 
     ``messages`` has conv_id, turn, role and text; ``schemas`` name, parameter,
-    type and required. level orders calls so that each comes after those whose
-    results it uses. status is ok, no_result, no_call (a result alone),
+    type and required. Sorted by level, turn and place (in its message), the
+    calls of a conversation come after those whose results they use; level is
+    0 wherever the turns alone are such an order. status is ok, no_result, no_call (a result alone),
     unknown_tool, invalid_arguments or circular; problems names the arguments
     at fault. message is the call with its result as JSON without spaces and
     with sorted keys. Texts that are null or no such JSON hold no call; of
@@ -113,7 +120,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame, broadcast_rows: int
         .withColumn("found", F.transform_values("values", lambda _, v: F.schema_of_variant(v)))
         .withColumn("given", F.transform_values("values", lambda _, v: F.to_json(v)))
         .withColumn("problems", F.when(F.col("types").isNotNull() & F.col("parsed").isNotNull(), problems))
-        .select(*CALL, "turn", "name", "parsed", "problems", F.col("types").isNotNull().alias("known"))
+        .select(*CALL, "turn", "place", "name", "parsed", "problems", F.col("types").isNotNull().alias("known"))
     )
     linked = checked.join(results_of(messages), CALL, "full").join(call_levels(calls), CALL, "left")
     status = (
@@ -128,6 +135,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame, broadcast_rows: int
     return linked.select(
         *CALL,
         F.coalesce("turn", "result_turn").alias("turn"),
+        F.coalesce("place", F.lit(0)).alias("place"),
         F.coalesce("level", F.lit(0)).alias("level"),
         status.alias("status"),
         F.coalesce("problems", F.array().cast("array<string>")).alias("problems"),
