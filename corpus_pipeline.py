@@ -19,13 +19,25 @@ from roomledger.llm.secrets import redact_secrets
 from roomledger.llm.tokenizing import tokenizer_definition
 
 
+def free_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, longer ones where the table has such columns itself."""
+    taken = {c.lower() for c in docs.columns}
+    free = []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters. The model gives each of them the nearest language it
     learned, so texts in other languages stay too."""
     model = train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return predict(docs, model).filter(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
+    language, share = free_names(docs, "lang_pred", "score")
+    return predict(docs, model, (language, share)).filter(F.col(language) != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +47,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     are told apart by their hash, which comes after all usual ids.
     """
     by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    keyed = docs.withColumns({"_key": F.coalesce(F.col("doc_id").cast("long"), by_text), "_text": F.sha2("text", 256)})
-    copies = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("not kept")
-    kept = keyed.join(copies.select(F.col("doc_id").alias("_key")), "_key", "left_anti")
-    return kept.dropDuplicates(["_key", "_text"]).select(*docs.columns)
+    key, digest = free_names(docs, "_key", "_text")
+    keyed = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("long"), by_text), digest: F.sha2("text", 256)})
+    copies = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).filter("not kept")
+    kept = keyed.join(copies.select(F.col("doc_id").alias(key)), key, "left_anti")
+    return kept.dropDuplicates([key, digest]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +79,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table, each written and read again."""
+    """All stages over the documents table, each written and read again.
+
+    Other columns of the table pass through to the last stage unchanged,
+    whatever their names. Texts that are null or without a letter go in the
+    first stage; rows that repeat an id and its text, and equal texts without
+    an id, count as one. An empty table gives no rows.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '-')}")
