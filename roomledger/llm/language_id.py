@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from roomledger.llm.sampling import hashed_sample
 from roomledger.llm.textarrays import Texts, slices
 
 TRIGRAMS, AFFIXES, LEXICON = 1 << 15, 1 << 14, 1 << 17
@@ -179,19 +180,20 @@ def train(documents: DataFrame, max_documents: int = 4000, passage_chars: int =
     """Fits the model on a bounded sample of labelled documents; None without any.
 
     Documents whose crc32 of the id leaves 2 modulo 4 are held out. Of the
-    rest with text and language, the ``max_documents`` with the smallest id
-    hashes give one passage of ``passage_chars`` characters each.
+    rest with text and language, about ``max_documents`` give one passage of
+    ``passage_chars`` characters each. They are chosen by hash, as many of
+    each language as it has or as its share allows.
     """
     key = F.xxhash64("doc_id", "text")
     room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
+    known = documents.filter(~is_held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
     rows = (
-        documents.filter(~is_held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
+        hashed_sample(known.select("doc_id", "text", "lang"), key, max_documents, "lang")
         .select(key.alias("key"), "lang", F.expr("text").substr((F.pmod(key, room) + 1).cast("int"), F.lit(passage_chars)).alias("passage"))
         .filter(F.col("passage").rlike(r"\p{L}"))
-        .orderBy("key")
-        .limit(max_documents)
         .collect()
     )
+    rows.sort()
     return fit([r.passage for r in rows], [r.lang for r in rows]) if rows else None
 
 
@@ -199,14 +201,13 @@ def is_held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def predict(documents: DataFrame, model: Model | None) -> DataFrame:
-    """All columns of ``documents`` plus lang_pred and score, from whole texts only.
+def predict(documents: DataFrame, model: Model | None, added: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """All columns of ``documents`` plus two: lang_pred and score, from whole texts only.
 
     A text that is null or has no letter gets ``und`` and 0, as does every
     text when there is no model. score is the expected share of words in the
-    predicted language. Input columns of these two names are replaced.
+    predicted language. ``added`` names the two columns, for tables that have such columns.
     """
-    documents = documents.drop("lang_pred", "score")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +228,10 @@ def predict(documents: DataFrame, model: Model | None) -> DataFrame:
             names = pa.array([*(model.languages if model else []), UNKNOWN], pa.string())
             lang = names.take(pa.array(np.where(best < 0, len(names) - 1, best)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, lang, pa.array(np.minimum(score, 1.0))], [*batch.schema.names, "lang_pred", "score"]
+                [*batch.columns, lang, pa.array(np.minimum(score, 1.0))], [*batch.schema.names, *added]
             )
 
-    schema = StructType([*documents.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*documents.schema, *map(StructField, added, (StringType(), DoubleType()))])
     return documents.mapInArrow(run, schema)
 
 

@@ -9,6 +9,8 @@ endpoint. Everything runs on Spark's built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,34 @@ WEAK = {
 #: Kinds that are the secret half of a credential; access ids, identifiers and endpoints are the other.
 SECRET_HALF = ("assign", "hex", "pin", "key")
 ORDER = {kind: n for n, kind in enumerate([*BASE, *WEAK])}
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+SPANS = f"array<{SPAN}>"
+#: Items of a list that are added before the list is copied.
+BLOCK = 256
+
+
+def folded(items: Column, item_type: str, start: Column, step: Callable[[Column, Column, Column], tuple[Column, Column]]) -> Column:
+    """A list made by walking over ``items`` with a running value that begins as ``start``.
+
+    ``step`` gives the list with what an item adds, and the next value. Lists
+    grow in blocks, so long ones are not copied for every item.
+    """
+    def state(found: Column, value: Column) -> Column:
+        return F.struct(found.alias("found"), value.alias("value"))
+
+    none = F.array().cast(f"array<{item_type}>")
+
+    def walk(own: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(own) - 1) / BLOCK).cast("int")), lambda n: F.slice(own, n * BLOCK + 1, BLOCK)
+        )
+        return F.aggregate(blocks, state(none, start), lambda done, block: F.aggregate(
+            block, state(none, done["value"]), lambda now, item: state(*step(now["found"], now["value"], item)),
+            lambda now: state(F.concat(done["found"], now["found"]), now["value"]),
+        ))
+
+    # As an element of a list, the items are worked out once and not for each use.
+    return F.get(F.transform(F.array(items), lambda own: F.when(F.size(own) > 0, walk(own)).otherwise(state(none, start))), F.lit(0))
 
 
 def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -38,21 +67,20 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
     each start is the length of all that lies before it.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    pieces = F.arrays_zip(F.transform(between, F.length).alias("skip"), matches.alias("match"))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if kind == "assign" else matches
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    pieces = F.arrays_zip(between.alias("skip"), matches.alias("match"), values.alias("value"))
     pieces = F.filter(pieces, lambda p: p["match"].isNotNull())
 
-    def add(found: Column, piece: Column) -> Column:
-        start = F.coalesce(F.get(found, F.size(found) - 1)["end"], F.lit(0)) + piece["skip"]
-        return F.array_append(found, F.struct(
-            start.alias("start"), F.lit(ORDER[kind]).alias("rank"),
-            (start + F.length(piece["match"])).alias("end"), F.lit(kind).alias("kind"),
-        ))
+    def add(found: Column, at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + piece["skip"]
+        end = start + F.length(piece["match"])
+        span = F.struct(start.alias("start"), F.lit(ORDER[kind]).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        if kind == "assign":
+            return F.when(F.length(piece["value"]) >= SHORTEST_VALUE, F.array_append(found, span)).otherwise(found), end
+        return F.array_append(found, span), end
 
-    spans = F.aggregate(pieces, F.array().cast(SPANS), add)
-    if kind == "assign":
-        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-        spans = F.filter(spans, lambda s, i: F.length(F.get(values, i)) >= SHORTEST_VALUE)
+    spans = folded(pieces, SPAN, F.lit(0), add)["found"]
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -143,19 +171,14 @@ def redact_secrets(documents: DataFrame, scope: int = 300, mark: str = "[REDACTE
     ).distinct()
     text = F.col("row")["text"]
 
-    def cut(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        kept = F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        return F.struct(
-            F.when(new, F.concat(done["pieces"], kept)).otherwise(done["pieces"]).alias("pieces"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
+    def cut(pieces: Column, at: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.array(F.substring(text, at + 1, span["start"] - at), F.lit(mark))
+        return F.when(span["start"] >= at, F.concat(pieces, kept)).otherwise(pieces), F.greatest(at, span["end"])
 
-    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("at"))
-    redacted = F.aggregate(
-        "_spans", start, cut,
-        lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text))),
-    )
+    done = folded(F.col("_spans"), "string", F.lit(0), cut)
+    redacted = F.get(F.transform(
+        F.array(done), lambda d: F.concat(F.array_join(d["found"], ""), F.substring(text, d["value"] + 1, F.length(text)))
+    ), F.lit(0))
     same = F.col("row")["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key"))
     text = F.when(F.col("_spans").isNotNull(), redacted).otherwise(text)
     return rows.join(found, same, "left").select(
