@@ -36,11 +36,18 @@ SPANS = f"array<{SPAN}>"
 BLOCK = 256
 
 
-def folded(items: Column, item_type: str, start: Column, step: Callable[[Column, Column, Column], tuple[Column, Column]]) -> Column:
+def folded(
+    items: Column,
+    item_type: str,
+    start: Column,
+    step: Callable[[Column, Column, Column], tuple[Column, Column]],
+    enter: Callable[[Column, Column], Column] = lambda value, block: value,
+) -> Column:
     """A list made by walking over ``items`` with a running value that begins as ``start``.
 
     ``step`` gives the list with what an item adds, and the next value. Lists
-    grow in blocks, so long ones are not copied for every item.
+    grow in blocks, so long ones are not copied for every item; ``enter`` may
+    change the value where a block of items begins.
     """
     def state(found: Column, value: Column) -> Column:
         return F.struct(found.alias("found"), value.alias("value"))
@@ -52,7 +59,7 @@ def folded(items: Column, item_type: str, start: Column, step: Callable[[Column,
             F.sequence(F.lit(0), F.floor((F.size(own) - 1) / BLOCK).cast("int")), lambda n: F.slice(own, n * BLOCK + 1, BLOCK)
         )
         return F.aggregate(blocks, state(none, start), lambda done, block: F.aggregate(
-            block, state(none, done["value"]), lambda now, item: state(*step(now["found"], now["value"], item)),
+            block, state(none, enter(done["value"], block)), lambda now, item: state(*step(now["found"], now["value"], item)),
             lambda now: state(F.concat(done["found"], now["found"]), now["value"]),
         ))
 
@@ -171,13 +178,22 @@ def redact_secrets(documents: DataFrame, scope: int = 300, mark: str = "[REDACTE
     ).distinct()
     text = F.col("row")["text"]
 
-    def cut(pieces: Column, at: Column, span: Column) -> tuple[Column, Column]:
-        kept = F.array(F.substring(text, at + 1, span["start"] - at), F.lit(mark))
-        return F.when(span["start"] >= at, F.concat(pieces, kept)).otherwise(pieces), F.greatest(at, span["end"])
+    def place(at: Column, base: Column, stretch: Column) -> Column:
+        return F.struct(at.alias("at"), base.alias("base"), stretch.alias("stretch"))
 
-    done = folded(F.col("_spans"), "string", F.lit(0), cut)
+    def enter(now: Column, spans: Column) -> Column:
+        # Finding a character means counting from the start, so that is done once for each block.
+        length = F.array_max(F.transform(spans, lambda s: s["end"])) - now["at"]
+        return place(now["at"], now["at"], F.substring(text, now["at"] + 1, length))
+
+    def cut(pieces: Column, now: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.array(F.substring(now["stretch"], now["at"] - now["base"] + 1, span["start"] - now["at"]), F.lit(mark))
+        pieces = F.when(span["start"] >= now["at"], F.concat(pieces, kept)).otherwise(pieces)
+        return pieces, place(F.greatest(now["at"], span["end"]), now["base"], now["stretch"])
+
+    done = folded(F.col("_spans"), "string", place(F.lit(0), F.lit(0), F.lit("")), cut, enter)
     redacted = F.get(F.transform(
-        F.array(done), lambda d: F.concat(F.array_join(d["found"], ""), F.substring(text, d["value"] + 1, F.length(text)))
+        F.array(done), lambda d: F.concat(F.array_join(d["found"], ""), F.substring(text, d["value"]["at"] + 1, F.length(text)))
     ), F.lit(0))
     same = F.col("row")["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key"))
     text = F.when(F.col("_spans").isNotNull(), redacted).otherwise(text)
