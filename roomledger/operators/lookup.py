@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import dec, fiscal_period, is_live, ntz
+from roomledger.functions.expressions import dec, fiscal_period
 from roomledger.functions.joins import broadcast_if, rows_at_most
+from roomledger.operators.cleaning import append_rows
 
 LOOKUP_ITEM = "on_site_sales_corresponding_item"
 
@@ -82,6 +83,21 @@ def build_room_lookup(
     return broadcast_if(lookup, small)
 
 
+def extend_room_lookup(
+    lookup: DataFrame, clean_bookings: DataFrame, room: str, category: str, item: str
+) -> DataFrame:
+    """The lookup with one more row, for a room that has a further till item.
+
+    The new row's site is the smallest one that the room is booked at (NULL
+    without any), whatever its category. Rows that are there stay as they are.
+    """
+    site = clean_bookings.filter(F.col("escape_room") == room).agg(F.min("location").alias("location"))
+    row = site.select(
+        F.lit(room).alias("escape_room"), F.lit(category).alias("booking_category"), F.lit(item).alias(LOOKUP_ITEM), "location"
+    )
+    return append_rows(lookup, row)
+
+
 def mapped_items(lookup: DataFrame, rules: VenueRules = RULES) -> DataFrame:
     """One row per till player item of the lookup with its site.
 
@@ -225,13 +241,3 @@ def label_fiscal_period(
         F.col("date").alias("ts"),
     )
     return b.unionByName(t).withColumn("period", fiscal_period("ts", rules))
-
-
-def live_flag(rules: VenueRules = RULES) -> Column:
-    """``is_live`` bound to the rules, for callers building aggregates."""
-    return is_live("status", rules)
-
-
-def in_span(ts: Column, rules: VenueRules = RULES) -> Column:
-    """True for timestamps inside the analysed span."""
-    return (ts >= ntz(rules.span_start)) & (ts < ntz(rules.span_end))

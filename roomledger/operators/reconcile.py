@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import ratio, wall_clock_micros
+from roomledger.functions.expressions import dec, is_live, ratio, wall_clock_micros
 from roomledger.operators.lookup import mapped_items
 from roomledger.functions.joins import broadcast_if
 from roomledger.functions.windows import running_sum_before
@@ -149,6 +149,40 @@ def match_custom_amounts(
     )
 
 
+def settle_party_deposits(clean_bookings: DataFrame, sales: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """Each live booking paid by deposit, with the till payment that settled the rest, if any.
+
+    Deposits and custom-amount payments of one day and amount are put in
+    order of time, and the first payment settles the first deposit, the second
+    the second, and so on. Both are numbered over range blocks, so a busy day
+    with one usual amount is no task of its own.
+    """
+    money = "decimal(12,2)"
+    deposits = clean_bookings.filter(
+        is_live("status", rules)
+        & F.col("total_paid").isin(*(dec(v) for v in rules.exempt_paid if v))
+        & (F.col("total_due") > 0)
+        & F.col("start_time").isNotNull()
+    ).select(
+        "booking_number", "location", "start_time", "total_paid", "total_due",
+        F.col("start_time").cast("date").alias("_day"), F.col("total_due").cast(money).alias("_amount"), F.lit(1).alias("_one"),
+    )
+    amount = F.col("net_sales") + F.coalesce("tax", F.lit(0).cast("decimal(10,2)"))
+    payments = sales.filter(
+        (F.col("item") == rules.custom_amount_item) & (F.col("net_sales") > 0) & F.col("date").isNotNull()
+    ).select(
+        "transaction_id", F.col("date").alias("paid_at"),
+        F.col("date").cast("date").alias("_day"), amount.cast(money).alias("_amount"), F.lit(1).alias("_one"),
+    )
+    keys = ["_day", "_amount"]
+    payments = payments.join(deposits.select(*keys).distinct(), keys, "left_semi")
+    deposits = running_sum_before(deposits, keys, [F.col("start_time"), F.col("booking_number")], "_one", "_nth")
+    payments = running_sum_before(payments, keys, [F.col("paid_at"), F.col("transaction_id")], "_one", "_nth")
+    return deposits.join(payments.drop("_one"), [*keys, "_nth"], "left").select(
+        "booking_number", "location", "start_time", "total_paid", "total_due", "transaction_id", "paid_at"
+    )
+
+
 def infer_device_location(
     sales: DataFrame, lookup: DataFrame, rules: VenueRules = RULES, *, small: bool | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
-from roomledger.functions.expressions import fiscal_period, is_live, month_start, ntz
+from roomledger.functions.expressions import fiscal_period, is_live, month_start, ntz, ratio
 from roomledger.functions.joins import broadcast_if, rows_at_most
 from roomledger.operators.lookup import LOOKUP_ITEM, enrich_sales
 from roomledger.schemas import CUSTOMER_LIST_COLUMNS
@@ -252,27 +252,45 @@ def room_performance(
     )
 
 
-def customer_visit_counts(corrected_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
-    """Qualifying live bookings since the cutoff per lower-cased guest e-mail.
+def guest_visits(corrected_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """email and start_time of every dated live booking that counts as a guest's visit.
 
-    A booking qualifies with positive revenue, or zero revenue and any coupon
-    (an empty coupon too). Staff addresses are left out; e-mails are not
-    trimmed.
+    A booking counts with positive revenue, or zero revenue and any coupon
+    (an empty coupon too). E-mails are lower-cased, not trimmed; staff
+    addresses are left out.
     """
     email = F.lower(F.col("email_address"))
     value = F.col("corrected_total_net")
     qualifies = (value > F.lit(0)) | ((value == F.lit(0)) & F.col("coupons").isNotNull())
-    return (
-        corrected_bookings.filter(
-            (F.col("start_time") >= ntz(rules.cutoff))
-            & is_live("status", rules)
-            & F.col("email_address").isNotNull()
-            & ~email.isin(*rules.staff_emails)
-            & qualifies
-        )
-        .groupBy(email.alias("email"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("total_bookings"))
-    )
+    return corrected_bookings.filter(
+        F.col("start_time").isNotNull()
+        & is_live("status", rules)
+        & F.col("email_address").isNotNull()
+        & ~email.isin(*rules.staff_emails)
+        & qualifies
+    ).select(email.alias("email"), "start_time")
+
+
+def customer_visit_counts(corrected_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """Visits since the cutoff per guest e-mail, as ``guest_visits`` defines them."""
+    recent = guest_visits(corrected_bookings, rules).filter(F.col("start_time") >= ntz(rules.cutoff))
+    return recent.groupBy("email").agg(F.count(F.lit(1)).cast("bigint").alias("total_bookings"))
+
+
+def customer_cohort_retention(corrected_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """How many guests of each first-visit month come back how many months later.
+
+    One shuffle by e-mail reduces each guest to the distinct months of their
+    visits, at most one for each calendar month.
+    """
+    month = month_start("start_time")
+    guests = guest_visits(corrected_bookings, rules).groupBy("email").agg(F.collect_set(month).alias("months"))
+    seen = guests.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = seen.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_customers"))
+    # Every guest visits in month 0, so its count is the size of the cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", ratio(F.col("n_customers"), F.col("cohort_size")))
 
 
 def repeat_customer_rate(visits: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from roomledger.config import RULES, VenueRules
 from roomledger.functions.expressions import month_start
-from roomledger.operators import approx, cleaning, identity, insights, lookup, reconcile, reports, revenue, risk, trends
+from roomledger.operators import approx, cleaning, identity, insights, lookup, openings, reconcile, reports, revenue, risk
+from roomledger.operators import till_checks, trends
 from roomledger.plans.context import VenueData
 from roomledger.sources.sinks import keep_table, publish_report
 
@@ -502,3 +503,25 @@ def room_capacity_use(spark: SparkSession, data_dir: str, rules: VenueRules = RU
     """How full each room's sessions are, to see rooms often played below capacity."""
     d = VenueData(spark, data_dir, rules)
     return insights.room_capacity_use(d.clean_bookings, d.raw.room_capacities, rules)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """How many guests come back in the months after their first visit."""
+    return reports.customer_cohort_retention(VenueData(spark, data_dir, rules).corrected_bookings, rules)
+
+
+def till_entry_errors(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Till lines that were probably keyed in wrongly, for correction and training."""
+    return till_checks.till_entry_errors(VenueData(spark, data_dir, rules).raw.on_site_payments, rules)
+
+
+def settle_party_deposits(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Bookings paid by deposit with the till payment that settled them, or still open."""
+    d = VenueData(spark, data_dir, rules)
+    return reconcile.settle_party_deposits(d.clean_bookings, d.raw.on_site_payments, rules)
+
+
+def room_opening_effect(spark: SparkSession, data_dir: str, rules: VenueRules = RULES) -> DataFrame:
+    """Revenue of rooms and of the rest of their sites around openings and closings."""
+    d = VenueData(spark, data_dir, rules)
+    return openings.room_opening_effect(d.corrected_bookings, d.assigned_sales, d.raw.room_active_periods, rules=rules)

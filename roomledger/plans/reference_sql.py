@@ -727,6 +727,111 @@ SELECT coalesce(o.week_start, t.week_start) AS week_start, coalesce(o.location,
 FROM o FULL JOIN t ON o.week_start = t.week_start AND o.location IS NOT DISTINCT FROM t.location
 """
 
+CUSTOMER_COHORT_RETENTION = _BASE + """
+, guest_months AS (
+    SELECT DISTINCT lower(email_address) AS email, CAST(date_trunc('month', start_time) AS TIMESTAMP) AS month
+    FROM cbr
+    WHERE start_time IS NOT NULL AND status <> 'canceled' AND email_address IS NOT NULL
+      AND lower(email_address) NOT IN ('frontdesk@example.com', 'events@example.com', 'owner@example.org',
+          'test@example.com', 'harbor.desk@example.com', 'midtown.desk@example.com', 'lakeside.desk@example.com')
+      AND (corrected_total_net > 0 OR (corrected_total_net = 0 AND coupons IS NOT NULL))
+),
+cohorts AS (SELECT email, min(month) AS cohort_month FROM guest_months GROUP BY email),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS n_customers, any_value(cohort_size) AS cohort_size,
+       CAST(count(*) AS DOUBLE) / any_value(cohort_size) AS retention
+FROM guest_months JOIN cohorts USING (email) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month
+"""
+
+TILL_ENTRY_ERRORS = """
+WITH looked AS (
+    SELECT *, CASE WHEN count > 0 THEN
+        CAST(sign(gross_sales) * ((2 * abs(CAST(round(gross_sales * 100) AS BIGINT)) + count) // (2 * count)) AS DECIMAL(18,0)) * 0.01
+        END::DECIMAL(10,2) AS unit_price
+    FROM on_site_payments
+    WHERE net_sales > 0 AND item NOT IN ('Custom Amount', 'Unsorted')
+),
+usual AS (
+    SELECT item, unit_price AS usual_price FROM looked WHERE unit_price IS NOT NULL GROUP BY item, unit_price
+    QUALIFY row_number() OVER (PARTITION BY item ORDER BY count(*) DESC, unit_price) = 1
+),
+taxed AS (SELECT item, 2 * count(*) FILTER (WHERE tax > 0) > count(tax) AS taxed FROM looked GROUP BY item)
+SELECT date, item, count, gross_sales, tax, transaction_id, device_id, unit_price, usual_price,
+       coalesce(taxed AND tax = 0, false) AS missing_tax, coalesce(unit_price <> usual_price, false) AS off_price
+FROM looked LEFT JOIN usual USING (item) JOIN taxed USING (item)
+WHERE coalesce(taxed AND tax = 0, false) OR coalesce(unit_price <> usual_price, false)
+"""
+
+SETTLE_PARTY_DEPOSITS = _BASE + """
+, deposits AS (
+    SELECT *, row_number() OVER (PARTITION BY CAST(start_time AS DATE), total_due ORDER BY start_time, booking_number) AS nth
+    FROM cb WHERE status <> 'canceled' AND total_paid IN (50.00, 100.00) AND total_due > 0 AND start_time IS NOT NULL
+),
+payments AS (
+    SELECT *, net_sales + coalesce(tax, 0) AS amount, row_number() OVER (
+        PARTITION BY CAST(date AS DATE), net_sales + coalesce(tax, 0) ORDER BY date, transaction_id) AS nth
+    FROM on_site_payments WHERE item = 'Custom Amount' AND net_sales > 0 AND date IS NOT NULL
+)
+SELECT d.booking_number, d.location, d.start_time, d.total_paid, d.total_due, p.transaction_id, p.date AS paid_at
+FROM deposits d LEFT JOIN payments p
+  ON CAST(d.start_time AS DATE) = CAST(p.date AS DATE) AND d.total_due = p.amount AND d.nth = p.nth
+"""
+
+ROOM_OPENING_EFFECT = _BASE + """
+, changes AS (
+    SELECT DISTINCT * FROM (
+        SELECT escape_room, 'opened' AS change, start_date AS day FROM room_active_periods
+        UNION ALL SELECT escape_room, 'closed', CAST(end_date + 1 AS DATE) FROM room_active_periods
+    ) WHERE day BETWEEN DATE '2024-09-29' AND DATE '2026-04-02'
+),
+places AS (SELECT DISTINCT escape_room, location FROM cb WHERE location IS NOT NULL),
+money AS (
+    SELECT location, escape_room, CAST(start_time AS DATE) AS on_day, corrected_total_net AS net FROM cbr
+    UNION ALL SELECT location, NULL, CAST(date AS DATE), corrected_total_net FROM assigned
+)
+SELECT c.escape_room, c.change, c.day, p.location,
+       CAST(coalesce(sum(net) FILTER (WHERE m.escape_room = c.escape_room AND on_day < day), 0) AS DECIMAL(20,2)) AS room_before,
+       CAST(coalesce(sum(net) FILTER (WHERE m.escape_room = c.escape_room AND on_day >= day), 0) AS DECIMAL(20,2)) AS room_after,
+       CAST(coalesce(sum(net) FILTER (WHERE m.escape_room IS DISTINCT FROM c.escape_room AND on_day < day), 0) AS DECIMAL(21,2)) AS others_before,
+       CAST(coalesce(sum(net) FILTER (WHERE m.escape_room IS DISTINCT FROM c.escape_room AND on_day >= day), 0) AS DECIMAL(21,2)) AS others_after
+FROM changes c JOIN places p USING (escape_room)
+LEFT JOIN money m ON m.location = p.location AND m.on_day >= c.day - 90 AND m.on_day < c.day + 90
+GROUP BY c.escape_room, c.change, c.day, p.location
+"""
+
+LOAD_LATEST_EXPORTS = """
+WITH loads AS (SELECT *, exported_at < TIMESTAMP '2026-06-01' AS earlier FROM bookings),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY booking_number ORDER BY exported_at DESC) AS rn_all,
+           row_number() OVER (PARTITION BY booking_number, earlier ORDER BY exported_at DESC) AS rn_part
+    FROM loads
+),
+worth AS (
+    SELECT *, CAST(date_trunc('month', start_time) AS TIMESTAMP) AS month,
+        CASE WHEN total_net >= total_paid AND total_paid NOT IN (0.00, 50.00, 100.00)
+             THEN CAST(sign(total_paid) * ((2 * abs(CAST(round(total_paid * 100) AS BIGINT)) * 1000 + 1079) // 2158)
+                       AS DECIMAL(18,0)) * 0.01
+             ELSE total_net END::DECIMAL(10,2) AS net
+    FROM numbered
+),
+a AS (SELECT month, CAST(sum(net) AS DECIMAL(20,2)) AS revenue, count(*) FILTER (WHERE status <> 'canceled') AS n
+      FROM worth WHERE earlier AND rn_part = 1 GROUP BY month),
+b AS (SELECT month, CAST(sum(net) AS DECIMAL(20,2)) AS revenue, count(*) FILTER (WHERE status <> 'canceled') AS n
+      FROM worth WHERE rn_all = 1 GROUP BY month)
+SELECT coalesce(a.month, b.month) AS month, a.revenue AS revenue_before, b.revenue AS revenue_after,
+       a.n AS bookings_before, b.n AS bookings_after,
+       a.n IS NOT NULL AND (b.n IS NULL OR a.n <> b.n OR a.revenue IS DISTINCT FROM b.revenue) AS restated
+FROM a FULL JOIN b ON a.month IS NOT DISTINCT FROM b.month
+"""
+
+EXTEND_ROOM_LOOKUP = _BASE + """
+SELECT escape_room, booking_category, on_site_sales_corresponding_item, location FROM lookup
+UNION ALL
+SELECT 'Cipher Vault', 'Escape Room', 'Walk-in player - Cipher Vault', min(location) FROM cb WHERE escape_room = 'Cipher Vault'
+"""
+
 BY_JOB = {
     name.lower(): value
     for name, value in dict(globals()).items()

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from roomledger.schemas import TABLE_DDL, schema_of
 
@@ -40,6 +40,18 @@ class VenueTables:
         raise AttributeError(name)
 
 
+def exactly(value: Column, type_: DataType) -> Column:
+    """Text as a typed value; an error where the type cannot hold it unchanged."""
+    if isinstance(type_, StringType):
+        return value
+    typed = value.try_cast(type_)
+    fits = typed.isNotNull()
+    if isinstance(type_, DecimalType):
+        fits &= F.coalesce(value.try_cast(DecimalType(38, 18)) == typed, F.lit(False))
+    problem = F.concat(F.lit(f"not a value of type {type_.simpleString()}: "), value)
+    return F.when(value.isNull() | fits, typed).otherwise(F.raise_error(problem).cast(type_))
+
+
 def load_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -47,44 +59,32 @@ def load_csv(
     *,
     multiline: bool = True,
     null_value: str = "\\N",
-    boolean_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Load a typed table from UTF-8, comma-separated CSV files with a header.
 
-    Doubled quotes and embedded newlines are read (``escape='"'``,
-    ``multiLine``). Only ``null_value`` reads as NULL, so a quoted empty
-    string stays an empty string. Boolean columns are read as text and cast,
-    which also accepts ``t``/``f``. A multi-line file cannot be split; pass
-    ``multiline=False`` for large single-line files so Spark splits them.
+    Doubled quotes, embedded newlines and outer white space are read as they
+    are (``escape='"'``, ``multiLine``). Only ``null_value`` reads as NULL, so
+    a quoted empty string stays an empty string. A value that its column's type
+    cannot hold unchanged, such as a third decimal place, stops the load. A
+    multi-line file cannot be split; pass ``multiline=False`` for large
+    single-line files so Spark splits them.
     """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    as_text = StructType(
-        [
-            StructField(f.name, StringType(), True) if f.name in boolean_columns else f
-            for f in target.fields
-        ]
-    )
-    df = (
-        spark.read.schema(as_text)
+    text = (
+        spark.read.schema(StructType([StructField(f.name, StringType()) for f in target]))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("lineSep", "\n")
         .option("nullValue", null_value)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    for name in boolean_columns:
-        text = F.lower(F.trim(F.col(name)))
-        df = df.withColumn(
-            name,
-            F.when(text.isin("t", "true", "1", "yes", "y"), F.lit(True))
-            .when(text.isin("f", "false", "0", "no", "n"), F.lit(False))
-            .otherwise(F.lit(None).cast("boolean")),
-        )
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    return text.select([exactly(F.col(f.name), f.dataType).alias(f.name) for f in target])
 
 
 def combine_exports(

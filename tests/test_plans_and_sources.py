@@ -70,7 +70,7 @@ def test_csv_round_trip_with_awkward_values(spark):
         fh.write("\n".join(lines) + "\n")
     ddl = ("booking_number STRING, start_time TIMESTAMP_NTZ, first_name STRING, notes STRING, coupons STRING, "
            "cleaning_fee BOOLEAN, total_net DECIMAL(10,2), exported_at TIMESTAMP_NTZ")
-    rows = load_csv(spark, path, ddl, boolean_columns=["cleaning_fee"]).orderBy("booking_number").collect()
+    rows = load_csv(spark, path, ddl).orderBy("booking_number").collect()
     assert rows[0].notes == 'said "hi"\nthen left'
     assert rows[0].coupons == ""
     assert rows[0].cleaning_fee is True and rows[1].cleaning_fee is False
