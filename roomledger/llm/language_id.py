@@ -78,7 +78,8 @@ class Model:
     def scores(self, f: Features) -> np.ndarray:
         if not len(f.start):
             return np.zeros((0, len(self.languages)), np.float32)
-        grams = np.add.reduceat(self.trigram[f.trigrams], f.start, axis=0) / f.length[:, None]
+        # One language at a time: bytes far outnumber words, so all at once would take much memory.
+        grams = np.stack([np.add.reduceat(own[f.trigrams], f.start) for own in self.trigram.T.copy()], axis=1) / f.length[:, None]
         return (grams + self.prefix[f.prefix] + self.suffix[f.suffix] + self.lexicon[f.entry]).astype(np.float32)
 
 
@@ -163,10 +164,11 @@ def fit(passages: list[str], labels: list[str], seed: int = 7, rounds: int = 60,
         pairs /= pairs.sum(axis=(1, 2), keepdims=True)
         seen = np.zeros((k, k))
         np.add.at(seen, (gold[follows - 1], gold[follows]), 1)
-        by_byte = (wrong / f.length[:, None])[byte_word]
-        slopes = [
-            np.stack([np.bincount(at, w[:, y], len(t)) for y in range(k)], axis=1)
-            for at, w, t in zip((in_word, f.prefix, f.suffix, f.entry), (by_byte, wrong, wrong, wrong), tables)
+        by_byte = wrong / f.length[:, None]
+        slopes = [np.stack([np.bincount(in_word, by_byte[:, y][byte_word], TRIGRAMS) for y in range(k)], axis=1)]
+        slopes += [
+            np.stack([np.bincount(at, wrong[:, y], len(t)) for y in range(k)], axis=1)
+            for at, t in zip((f.prefix, f.suffix, f.entry), tables[1:])
         ]
         slopes.append(pairs.sum(axis=0) - seen)
         for table, slope, square in zip(tables, slopes, squares):
@@ -217,7 +219,7 @@ def predict(documents: DataFrame, model: Model | None, added: tuple[str, str] =
             known = pc.match_substring_regex(text, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             best = np.full(len(text), -1)
             score = np.zeros(len(text))
-            for part in slices(pc.utf8_lower(text)) if model else ():
+            for part in slices(pc.utf8_lower(text), 1 << 20) if model else ():
                 f = features(part)
                 chance = marginals(model.scores(f), f.first, model.transition)
                 sums = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, axis=0, dtype=float)])

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
