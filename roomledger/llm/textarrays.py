@@ -82,8 +82,11 @@ class Texts:
         return span_hashes(self.byte_hashes(), start, end, _BYTE_BASE)
 
 
-def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
-    """The texts of a column in slices of about max_bytes; a text is never cut."""
+def slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[Texts]:
+    """The texts of a column in slices of about max_bytes; a text is never cut.
+
+    Hashing a slice takes some 40 bytes for each of its own meanwhile.
+    """
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -95,6 +98,8 @@ def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
         stop = int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield Texts(data, offsets[row : stop + 1], row)
+        # Workers live on from stage to stage; what a slice took should not stay with them.
+        pa.default_memory_pool().release_unused()
         row = stop
 
 
