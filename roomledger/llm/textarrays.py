@@ -7,6 +7,7 @@ borders never split a character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,18 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def release_memory() -> None:
+    """Returns what finished slices took to the system.
+
+    Workers live on from stage to stage, and the allocators of Arrow and of the
+    C library would keep it; the latter can only be asked on Linux.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = x + U64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) & _MASK)
@@ -98,8 +111,7 @@ def slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[Texts]:
         stop = int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield Texts(data, offsets[row : stop + 1], row)
-        # Workers live on from stage to stage; what a slice took should not stay with them.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         row = stop
 
 

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from roomledger.llm.textarrays import release_memory
+
 CACHED_WORDS = 1_000_000
 
 
@@ -61,7 +63,7 @@ def word_ids(definition: str) -> Memo:
     return Memo(lambda words: [np.array(ids, np.uint32).tobytes() for ids in encode_all(definition, words)])
 
 
-def text_slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) in slices of about max_bytes; nulls become empty texts."""
     column = column.cast(pa.large_string()).fill_null("")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
@@ -70,7 +72,7 @@ def text_slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[in
         base = ends[row - 1] if row else 0
         stop = max(row + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
         yield row, column.slice(row, stop - row)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         row = stop
 
 
