@@ -59,7 +59,13 @@ def write_table(
     Writing to a new path (mode ``errorifexists``) means a failed run never
     damages an earlier output: readers keep using the earlier path until the
     caller switches to the new one.
+
+    Rows of one partition of the table are gathered before writing, so its
+    files number by its size, not by the tasks that meet it; adaptive execution
+    splits a partition that is too large for one task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -96,15 +96,20 @@ def stream_on_site_ingest(
     checkpoint: str,
     rules: VenueRules = RULES,
     file_glob: str | None = None,
+    files_per_month: int = 8,
 ) -> DataFrame:
     """Stream till lines into the clean till table (partitioned by month) and read it back.
 
-    Every line is appended exactly once, identical lines included.
+    Every line is appended exactly once, identical lines included. A
+    micro-batch writes each month in at most ``files_per_month`` files, so a
+    batch that holds a single busy month still has that many tasks writing.
     """
     lines = read_stream(spark, source, "on_site_payments", file_glob)
     clean = clean_till_stream(lines, lookup, rules).withColumn("month", month_start("date"))
+    share = F.pmod(F.xxhash64("date", "transaction_id", "item"), F.lit(files_per_month))
     query = (
-        clean.writeStream.format("parquet")
+        clean.repartition("month", share)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("month")
         .trigger(availableNow=True)

@@ -14,6 +14,7 @@ from roomledger.operators.cleaning import mask_revenue, merge_export_columns, pa
 from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
 from roomledger.schemas import schema_of
+from roomledger.sources.sinks import new_run_dir, write_table
 from roomledger.sources.tables import combine_exports, load_csv
 
 
@@ -49,6 +50,15 @@ def test_kept_tables_are_found_by_name(spark, sf0001):
     assert lines.count() == kept.count() and "month" in kept.columns
 
 
+def test_partitions_are_written_by_size_not_by_task(spark):
+    rows = spark.range(0, 60_000, numPartitions=12).selectExpr("id", "cast(id % 5 as int) month")
+    path = new_run_dir(spark, "test_files")
+    write_table(rows, path, ["month"])
+    files = [f.split("/")[-2] for f in spark.read.parquet(path).inputFiles()]
+    assert sorted(files) == [f"month={m}" for m in range(5)]
+    assert spark.read.parquet(path).select("id", "month").exceptAll(rows).count() == 0
+
+
 def test_scans_are_pruned(spark, sf001):
     df = jobs.monthly_booking_summary(spark, sf001)
     df.collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -56,6 +58,8 @@ def test_till_streams_after_late_files(spark, sf0001):
         totals = ingest.stream_monthly_site_revenue(
             spark, f"{work}/in", d.room_lookup, f"{work}/totals", f"{work}/totals-checkpoint", d.rules, "*.parquet"
         )
+    files = Counter(f.split("month=")[1].split("/")[0] for f in spark.read.parquet(f"{work}/till").inputFiles())
+    assert max(files.values()) <= 8
     expected = jobs.ingest_on_site_payments_frame(d)
     assert _same_rows(lines.select(expected.columns), expected)
     summed = expected.selectExpr("date_trunc('month', date) month", "location", "corrected_total_net", "count")
