@@ -18,6 +18,7 @@ from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
 from roomledger.plans.store import BookingStore
 from roomledger.sources.sinks import new_run_dir, publish_report, write_table
+from roomledger.sources.tables import table_files
 from roomledger.streaming import ingest
 
 SHOWN_BOOKING_COLUMNS = [
@@ -80,8 +81,9 @@ def stream_monthly_site_revenue(
     """Running on-site revenue per month and attributed site over a till stream."""
     work = work or new_run_dir(spark, "stream_site_revenue")
     lookup = VenueData(spark, data_dir, rules).room_lookup
+    files = table_files(data_dir, "on_site_payments")
     return ingest.stream_monthly_site_revenue(
-        spark, data_dir, lookup, f"{work}/totals", f"{work}/checkpoint", rules, "on_site_payments.parquet"
+        spark, files, lookup, f"{work}/totals", f"{work}/checkpoint", rules, "*"
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from roomledger.operators import cleaning
-from roomledger.plans import jobs
+from roomledger.plans import jobs, maintenance
 from roomledger.plans.context import VenueData
 from roomledger.sources.sinks import new_run_dir
 from roomledger.streaming import ingest
@@ -66,3 +66,14 @@ def test_till_streams_after_late_files(spark, sf0001):
     summed = summed.groupBy("month", "location").agg({"*": "count", "corrected_total_net": "sum", "count": "sum"})
     want = {(r.month, r.location): (r["count(1)"], r["sum(corrected_total_net)"], r["sum(count)"]) for r in summed.collect()}
     assert {(r.month, r.location): (r.n_lines, r.revenue, r.units) for r in totals.collect()} == want
+
+
+@pytest.mark.parametrize("job", ["stream_monthly_site_revenue"])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, job):
+    folder = new_run_dir(spark, "test_tables")
+    for name in ("bookings", "on_site_payments", "booking_categories", "room_till_items", "room_active_periods"):
+        getattr(VenueData(spark, sf0001).raw, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    run = getattr(maintenance, job)
+    expected = run(spark, sf0001)
+    assert expected.count() > 0
+    assert _same_rows(run(spark, folder), expected)
