@@ -53,7 +53,7 @@ def stream_booking_ingest(
     """Ingest the booking exports as a stream into the kept bookings table."""
     work = work or new_run_dir(spark, "stream_bookings")
     current = ingest.stream_booking_ingest(
-        spark, data_dir, f"{work}/table", f"{work}/checkpoint", "bookings.parquet"
+        spark, table_files(data_dir, "bookings"), f"{work}/table", f"{work}/checkpoint", "*"
     )
     return current.select(
         "booking_number", "start_time", "escape_room", "status", "total_net", "total_paid", "exported_at"
@@ -66,8 +66,9 @@ def stream_on_site_ingest(
     """Ingest till lines as a stream into the clean till table."""
     work = work or new_run_dir(spark, "stream_till")
     lookup = VenueData(spark, data_dir, rules).room_lookup
+    files = table_files(data_dir, "on_site_payments")
     clean = ingest.stream_on_site_ingest(
-        spark, data_dir, lookup, f"{work}/table", f"{work}/checkpoint", rules, "on_site_payments.parquet"
+        spark, files, lookup, f"{work}/table", f"{work}/checkpoint", rules, "*"
     )
     return clean.select(
         "date", "item", "count", "net_sales", "transaction_id", "device_id",

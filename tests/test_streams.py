@@ -68,7 +68,7 @@ def test_till_streams_after_late_files(spark, sf0001):
     assert {(r.month, r.location): (r.n_lines, r.revenue, r.units) for r in totals.collect()} == want
 
 
-@pytest.mark.parametrize("job", ["stream_monthly_site_revenue"])
+@pytest.mark.parametrize("job", ["stream_booking_ingest", "stream_on_site_ingest", "stream_monthly_site_revenue"])
 def test_streams_read_tables_stored_as_folders(spark, sf0001, job):
     folder = new_run_dir(spark, "test_tables")
     for name in ("bookings", "on_site_payments", "booking_categories", "room_till_items", "room_active_periods"):
