@@ -10,7 +10,7 @@ for longer phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.frames import pack, unpack
 from roomledger.llm.keep import keep
-from roomledger.llm.textarrays import Texts, slices
+from roomledger.llm.repeats import in_sketch, merged_sketch
+from roomledger.llm.textarrays import Texts, mix, slices
 
 #: What each byte becomes: A-Z in lower case, marks that end a piece a line break.
 BYTES = np.arange(256, dtype=np.uint8)
 BYTES[65:91] += 32
 BYTES[list(b".,;:!?")] = 10
-#: Pairs of words that one group of tiles should hold at most.
-PAIRS_A_GROUP = 1 << 23
+#: Pairs of words that one part of a tile should hold at most.
+PAIRS_A_GROUP = 1 << 21
 SPACE = pa.scalar(" ", pa.large_string())
 #: floor(1000000 * a * a / (l * r)), exact for counts of up to 15 digits.
 SCORE = """
@@ -144,6 +145,35 @@ def sides(ranks: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return side, np.where(side > 0, width, 0), width
 
 
+def parts_of_tiles(left: np.ndarray, right: np.ndarray, total: int, first: int) -> np.ndarray:
+    """Into how many parts each tile is cut, by the counts of what is ranked on either
+    side: busy tiles into many, so that the number of all parts grows with ``total`` alone."""
+    across = [np.bincount(sides(np.arange(len(n)), first)[0], n, 1) for n in (left, right)]
+    return 1 + (np.outer(*across) / (max(total, 1) * PAIRS_A_GROUP)).astype(np.int64)
+
+
+def joined_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, from those of their first words, second words and so on."""
+    return reduce(lambda phrase, word: mix(phrase, 1) + word, words)
+
+
+def text_hashes(column: pa.Array) -> np.ndarray:
+    texts = next(slices(column, column.nbytes + 1), None)
+    return texts.word_hashes(texts.offsets[:-1], texts.offsets[1:]) if texts else np.zeros(0, np.uint64)
+
+
+def phrase_sketch(phrases: DataFrame, size: int) -> np.ndarray:
+    """A sketch of phrases of ``size`` words that holds each of them and few others."""
+
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for texts in slices(batch.column("phrase")):
+            start, end, _ = texts.word_bounds()
+            yield joined_hashes(texts.word_hashes(start, end).reshape(-1, size).T)
+
+    bits = min(max((4 * phrases.count()).bit_length(), 16), 29)
+    return merged_sketch(phrases.select("phrase"), hashes, bits, 2, 1)
+
+
 def count_addresses(address: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct addresses in order and how often each occurs: by direct address
     where they lie close together, else by sorting."""
@@ -180,10 +210,10 @@ def word_counts(documents: DataFrame, least: int) -> DataFrame:
     return counted.agg(F.sum("n").alias("n")).filter(F.col("phrase").isNull() | (F.col("n") >= least))
 
 
-def phrase_counts(documents: DataFrame, shared: Broadcast, size: int, least: int, groups: int) -> DataFrame:
+def phrase_counts(documents: DataFrame, shared: Broadcast, size: int, least: int, parts: np.ndarray) -> DataFrame:
     """lang, phrase, n and both ranks of phrases of ``size`` words found ``least`` times.
 
-    Addresses of a tile are dealt over ``groups`` groups, so that no group
+    Addresses of a tile are dealt over its ``parts``, so that no part
     grows with the corpus and one very common pair is one address among many.
     """
 
@@ -198,8 +228,11 @@ def phrase_counts(documents: DataFrame, shared: Broadcast, size: int, least: int
             rows = []
             for t, addresses in zip(own.tolist(), np.split(address[order], starts[1:])):
                 seen, times = count_addresses(addresses)
-                rest = seen % groups
-                rows += [(t, g, pack(seen[rest == g] // groups, times[rest == g])) for g in np.unique(rest).tolist()]
+                seen, rest = np.divmod(seen, parts[divmod(t, 64)])
+                by_part = np.argsort(rest, kind="stable")
+                present, cuts = np.unique(rest[by_part], return_index=True)
+                dealt = (np.split(column[by_part], cuts[1:]) for column in (seen, times))
+                rows += [(t, part, pack(*columns)) for part, *columns in zip(present.tolist(), *dealt)]
             if rows:
                 columns = map(pa.array, zip(*rows), (pa.int32(), pa.int32(), pa.binary()))
                 yield pa.RecordBatch.from_arrays(list(columns), ["tile", "part", "counts"])
@@ -207,7 +240,7 @@ def phrase_counts(documents: DataFrame, shared: Broadcast, size: int, least: int
     def total(table: pa.Table) -> pa.Table:
         ranked, tile, part = shared.value, table["tile"][0].as_py(), table["part"][0].as_py()
         address, times = count_addresses(*np.concatenate([unpack(c.as_py(), 2) for c in table["counts"]], axis=1))
-        address, times = address[times >= least] * groups + part, times[times >= least]
+        address, times = address[times >= least] * parts[divmod(tile, 64)] + part, times[times >= least]
         low, near = (ranked.tile << side >> 1 if side else 0 for side in divmod(tile, 64))
         width = near or ranked.tile
         left, right = address // width + low, address % width + near
@@ -220,13 +253,20 @@ def phrase_counts(documents: DataFrame, shared: Broadcast, size: int, least: int
     return packed.groupBy("tile", "part").applyInArrow(total, "lang string, phrase string, n long, left long, right long")
 
 
-def unlisted_counts(documents: DataFrame, shared: Broadcast, size: int, least: int) -> DataFrame:
-    """lang, phrase and n of frequent phrases that hold words or phrases beyond the ranked ones."""
+def unlisted_counts(documents: DataFrame, shared: Broadcast, shorter: Broadcast, size: int, least: int) -> DataFrame:
+    """lang, phrase and n of frequent phrases that hold words or phrases beyond the ranked ones.
+
+    Without its first or last word, a frequent phrase is frequent too. Only places
+    where both are in ``shorter``, the sketch of frequent phrases with one word less, are counted.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(shared.value)
         for found in _read(batches):
             *_, at = finder.find(found, size)
+            word = text_hashes(found.words)[found.number]
+            for skipped in (0, 1):
+                at = at[in_sketch(shorter.value, joined_hashes(word[at + skipped + k] for k in range(size - 1)))]
             code = np.zeros(len(at), np.int64)
             for k in range(size):
                 _, code = np.unique(code * len(found.words) + found.number[at + k], return_inverse=True)
@@ -267,16 +307,24 @@ def frequent_phrases(documents: DataFrame, max_words: int = 3, least: int = 10,
     table, complete = most_frequent(words.filter("phrase is not null"), most_ranked)
     strings = [table[c].combine_chunks().cast(pa.large_string()) for c in ("phrase", "lang")]
     ranked = Ranked(*strings, tile, complete=[complete])
+    counts = word_n = table["n"].to_numpy()
+    shorter = words.filter("phrase is not null")
     sized = [words.select("lang", F.when(F.col("phrase").isNull(), 0).otherwise(1).alias("size"), "phrase", "n")]
     for size in range(2, max_words + 1):
         shared = spark.sparkContext.broadcast(ranked)
-        found = keep(phrase_counts(documents, shared, size, least, 1 + total // PAIRS_A_GROUP), "phrase-counts")
+        parts = parts_of_tiles(counts, word_n, total, tile)
+        found = keep(phrase_counts(documents, shared, size, least, parts), "phrase-counts")
         sized.append(found.select("lang", F.lit(size).alias("size"), "phrase", "n"))
+        longer = found.select("phrase")
         if not all(ranked.complete):
-            rest = keep(unlisted_counts(documents, shared, size, least), "phrase-counts")
+            sketch = spark.sparkContext.broadcast(phrase_sketch(shorter, size - 1))
+            rest = keep(unlisted_counts(documents, shared, sketch, size, least), "phrase-counts")
             sized.append(rest.select("lang", F.lit(size).alias("size"), "phrase", "n"))
+            longer = longer.unionByName(rest.select("phrase"))
+        shorter = longer
         if size < max_words:
             table, complete = most_frequent(found.select("left", "right", "n"), most_ranked)
+            counts = table["n"].to_numpy()
             pairs = np.stack([table[c].to_numpy() for c in ("left", "right")])
             ranked = Ranked(*strings, tile, [*ranked.pairs, pairs], [*ranked.complete, complete])
     return reduce(DataFrame.unionByName, sized)

@@ -78,3 +78,19 @@ def test_tiles_hold_every_rank_once():
     side, low, width = C.sides(ranks, 1000)
     assert ((ranks >= low) & (ranks < low + width)).all()
     assert np.unique(side).tolist() == [0, 1, 2, 3, 4] and np.unique(low).tolist() == [0, 1000, 2000, 4000, 8000]
+
+
+def test_parts_grow_with_the_corpus_not_with_the_tiles():
+    counts = 10**9 // np.arange(1, 100_001)
+    total = int(counts.sum())
+    parts = C.parts_of_tiles(counts, counts, total, 1024)
+    assert total / C.PAIRS_A_GROUP <= parts.sum() <= total / C.PAIRS_A_GROUP + parts.size
+    assert parts[0, 0] == parts.max() > 1000
+
+
+def test_sketch_holds_all_phrases_and_few_others(spark):
+    phrases = [f"w{i} x{i % 7}" for i in range(3000)]
+    sketch = C.phrase_sketch(spark.createDataFrame([(p,) for p in phrases], "phrase string"), 2)
+    words = [C.text_hashes(C.pa.array(column, C.pa.large_string())) for column in zip(*map(str.split, phrases))]
+    assert C.in_sketch(sketch, C.joined_hashes(words)).all()
+    assert C.in_sketch(sketch, C.joined_hashes(words[::-1])).mean() < 0.1
