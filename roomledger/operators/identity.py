@@ -1,12 +1,13 @@
 """Guest identity: bookings linked through a shared e-mail or phone number.
 
-Connected components are found by minimum-label propagation on the bipartite
-graph of bookings and identity keys (e-mail or phone), with a pointer jump
-each round so long chains settle in few rounds. Each round is two grouped
-aggregations and a label lookup, so a key shared by a third of all bookings costs one
-partial row per partition rather than all pairs of its bookings. Rounds
-continue until no label changes; each round's labels are checkpointed to the
-shared folder, which keeps plans short and survives lost executors.
+Bookings of one e-mail come together first, under their smallest booking number.
+Only such groups that share a phone with another one go on. Their connected
+components are found by minimum-label propagation over groups and shared
+phones, with a pointer jump each round so long chains settle in few rounds.
+Each round is two grouped aggregations and a label lookup, so a phone shared by
+a third of all groups costs one partial row per partition rather than all pairs
+of them. Rounds continue until no label changes; each round's labels are
+checkpointed to the shared folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -20,21 +21,19 @@ from roomledger.config import RULES, VenueRules
 from roomledger.sources.sinks import cut_lineage
 
 
-def identity_edges(clean_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
-    """``(booking_number, key)`` pairs: normalised e-mail and phone of each booking.
+def identity_keys(clean_bookings: DataFrame, rules: VenueRules = RULES) -> DataFrame:
+    """``(booking_number, email, phone)``, normalised and NULL where they link nothing.
 
     E-mails are lower-cased and trimmed; staff addresses never link. Phones
     keep digits only and need at least ``min_phone_digits`` of them.
     """
     email = F.lower(F.trim(F.col("email_address")))
     digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
-    by_email = clean_bookings.select(
-        "booking_number", F.concat(F.lit("e:"), email).alias("key")
-    ).filter(F.col("key").isNotNull() & ~email.isin(*rules.staff_emails))
-    by_phone = clean_bookings.select(
-        "booking_number", F.concat(F.lit("p:"), digits).alias("key")
-    ).filter(F.col("key").isNotNull() & (F.length(digits) >= rules.min_phone_digits))
-    return by_email.unionByName(by_phone).distinct()
+    return clean_bookings.filter(F.col("booking_number").isNotNull()).select(
+        "booking_number",
+        F.when(~email.isin(*rules.staff_emails), email).alias("email"),
+        F.when(F.length(digits) >= rules.min_phone_digits, digits).alias("phone"),
+    )
 
 
 def guest_identity_clusters(
@@ -45,10 +44,38 @@ def guest_identity_clusters(
 
     Runs until no label changes; ``max_rounds`` makes it fail beyond that many rounds.
     """
-    edges = cut_lineage(identity_edges(clean_bookings, rules))
-    labels = cut_lineage(
-        clean_bookings.select("booking_number", F.col("booking_number").alias("label"))
+    bookings = cut_lineage(identity_keys(clean_bookings, rules))
+    by_email = bookings.groupBy("email").agg(F.min("booking_number").alias("_first")).filter("email is not null")
+    grouped = cut_lineage(
+        bookings.join(by_email, "email", "left").select(
+            "booking_number", "phone", F.coalesce("_first", "booking_number").alias("head")
+        )
+    )
+    labels = _linked_labels(phone_edges(grouped), max_rounds).withColumnRenamed("booking_number", "head")
+    clusters = cut_lineage(
+        grouped.join(labels, "head", "left").select("booking_number", F.coalesce("label", "head").alias("cluster_id"))
     )
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("booking_number", "cluster_id", "cluster_size")
+
+
+def phone_edges(grouped: DataFrame) -> DataFrame:
+    """``(booking_number, key)``: the heads of groups that share a phone with another group.
+
+    The smallest head that has a phone is the key of all heads that have it.
+    """
+    shared = (
+        grouped.filter("phone is not null").groupBy("phone")
+        .agg(F.min("head").alias("key"), F.max("head").alias("_last"))
+        .filter("key < _last")
+    )
+    return grouped.join(shared, "phone").select(F.col("head").alias("booking_number"), "key").distinct()
+
+
+def _linked_labels(edges: DataFrame, max_rounds: int | None) -> DataFrame:
+    """``(booking_number, label)``: the smallest booking number that each one in ``edges`` reaches."""
+    edges = cut_lineage(edges)
+    labels = cut_lineage(edges.select("booking_number", F.col("booking_number").alias("label")).distinct())
     for _ in count() if max_rounds is None else range(max_rounds):
         # Read back from storage, the labels of a hot key meet its edges in a
         # join that Spark can split.
@@ -79,10 +106,5 @@ def guest_identity_clusters(
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "booking_number", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+            return labels
+    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")

@@ -120,3 +120,10 @@ def test_no_matching_bookings_keeps_every_line(spark):
     clean = cleaning.clean_bookings(table(spark, "bookings", bookings))
     got = Counter(tuple(r) for r in reconcile.drop_cross_source_duplicates(sales_df, clean).collect())
     assert got == Counter(tuple(r.get(c) for c in ON_SITE_COLUMNS) for r in sales)
+
+
+def test_only_phones_of_several_guests_need_rounds(spark):
+    # Made-up bookings: guest a returns with one phone, b and c share another.
+    rows = [("1", "5550001", "1"), ("2", "5550001", "1"), ("3", "5550002", "3"), ("4", "5550002", "4"), ("5", None, "4")]
+    grouped = spark.createDataFrame(rows, "booking_number string, phone string, head string")
+    assert sorted(map(tuple, identity.phone_edges(grouped).collect())) == [("3", "3"), ("4", "3")]
