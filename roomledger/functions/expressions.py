booking_key_violations: compare whole rows by digest

Symptom: The key check shuffled about four times the size of the bookings table.
Evidence: 85 of the 98 MB shuffled for 525,019 bookings were whole rows of 28 columns, sent to a join that kept only the few percent with a repeated number.
Fix: Each row is now stood for by 16 bytes of a SHA-256 hash, so one pass of grouped counts gives all three figures without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 229 -> 233 s, shuffle 1.02 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 516 -> 134 MB; at 6 GB of input CPU 676 -> 648 s, shuffle 6.12 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.52 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 234 -> 219 s, shuffle 1.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.25 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 516 -> 134 MB.

@@ -7,6 +7,7 @@ code generation; none evaluates Python per row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -102,3 +103,18 @@ def trim_spaces(c: Column | str) -> Column:
 def sum_or_zero(c: Column, type_: str = "decimal(20,2)") -> Column:
     """Sum that is 0 rather than NULL over no (or only NULL) values."""
     return F.coalesce(F.sum(c), F.lit(0).cast(type_)).cast(type_)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes that stand for the values of ``columns``: the first half of a SHA-256 hash.
+
+    Equal rows (NULLs equal) share a digest and different rows do not, so rows can be
+    compared across tasks without moving them whole. Each value is hashed with its
+    length in front and NULL as ``-``, so values never run into each other.
+    """
+    values = []
+    for name in columns:
+        text = F.col(name).cast("string")
+        with_length = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+        values.append(F.coalesce(with_length, F.lit("-")))
+    return F.unhex(F.left(F.sha2(F.concat(*values), 256), F.lit(32)))

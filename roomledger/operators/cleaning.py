@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.functions.expressions import dec, round_money, trim_spaces
+from roomledger.functions.expressions import dec, round_money, row_digest, trim_spaces
 from roomledger.schemas import BOOKING_COLUMNS
 
 
@@ -52,31 +52,24 @@ def booking_key_violations(raw_bookings: DataFrame) -> DataFrame:
     """Booking numbers held by two or more export rows, the key check before loading.
 
     ``n_rows`` counts every row, ``n_versions`` the distinct export times and
-    ``n_distinct_rows`` the distinct whole rows (NULLs equal). The counts come
-    from the two narrow key columns; only rows of repeated numbers (a few
-    percent) are then shuffled whole to compare complete rows.
+    ``n_distinct_rows`` the distinct whole rows (NULLs equal). Whole rows are
+    compared by digest, so only the two key columns and 16 bytes of each row
+    are shuffled, and copies of a row are counted before the shuffle.
     """
-    counts = (
-        raw_bookings.groupBy("booking_number")
+    distinct_rows = (
+        raw_bookings.filter(F.col("booking_number").isNotNull())
+        .groupBy("booking_number", "exported_at", row_digest(BOOKING_COLUMNS).alias("_row"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    return (
+        distinct_rows.groupBy("booking_number")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("exported_at").alias("n_versions"),
+            F.sum("_copies").cast("bigint").alias("n_rows"),
+            F.count_distinct("exported_at").cast("bigint").alias("n_versions"),
+            F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
         )
         .filter(F.col("n_rows") >= 2)
     )
-    whole_rows = (
-        raw_bookings.select(*BOOKING_COLUMNS)
-        .join(counts.select("booking_number"), "booking_number", "left_semi")
-        .distinct()
-        .groupBy("booking_number")
-        .agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    )
-    return counts.join(whole_rows, "booking_number", "inner").select(
-        "booking_number",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.col("n_versions").cast("bigint").alias("n_versions"),
-        F.col("n_distinct_rows").cast("bigint").alias("n_distinct_rows"),
-    )
 
 
 def booking_status_changes(raw_bookings: DataFrame) -> DataFrame:

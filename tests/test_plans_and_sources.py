@@ -42,6 +42,13 @@ def test_lookup_joins_are_broadcast(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_key_check_shuffles_digests_instead_of_whole_rows(spark, sf0001):
+    plan = _plan(jobs.booking_key_violations(spark, sf0001))
+    assert "Join" not in plan
+    shuffled = plan.split("Exchange hashpartitioning(")[1:]
+    assert shuffled and not any("notes" in keys.split("\n")[0] for keys in shuffled)
+
+
 def test_kept_tables_are_found_by_name(spark, sf0001):
     for job, name in ((jobs.clean_bookings, "clean_bookings"), (jobs.build_room_lookup, "room_lookup")):
         assert job(spark, sf0001).count() == spark.table(name).count() > 0

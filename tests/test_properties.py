@@ -51,6 +51,28 @@ def test_latest_export_wins_and_repeats_collapse(spark):
     assert [tuple(r) for r in v] == [("7", 3, 2, 2)]
 
 
+def test_key_check_compares_whole_rows(spark):
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 0, 0, 1)
+    rows = [
+        # Same export time, values that only differ in their column or in NULL against empty text.
+        {"booking_number": "1", "first_name": "Ann", "exported_at": first},
+        {"booking_number": "1", "last_name": "Ann", "exported_at": first},
+        {"booking_number": "1", "first_name": "Ann", "last_name": "", "exported_at": first},
+        {"booking_number": "1", "first_name": "Ann", "exported_at": first},
+        {"booking_number": "2", "first_name": "1:a", "last_name": "b", "exported_at": first},
+        {"booking_number": "2", "first_name": "1:a1:b", "exported_at": first},
+        {"booking_number": "3", "total_net": D("1.00"), "exported_at": first},
+        {"booking_number": "3", "total_net": D("1.00"), "exported_at": second},
+        {"booking_number": "4", "exported_at": None},
+        {"booking_number": "4", "exported_at": None},
+        {"booking_number": "5", "exported_at": first},
+        {"booking_number": None, "exported_at": first},
+        {"booking_number": None, "exported_at": first},
+    ]
+    got = cleaning.booking_key_violations(table(spark, "bookings", rows)).collect()
+    assert sorted(map(tuple, got)) == [("1", 4, 1, 3), ("2", 2, 1, 2), ("3", 2, 2, 2), ("4", 2, 0, 1)]
+
+
 def test_split_keeps_every_cent(spark, sf001):
     d = VenueData(spark, sf001)
     split = reconcile.split_multi_site_bookings(d.corrected_bookings, d.raw.booking_shares)
