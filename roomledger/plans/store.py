@@ -12,11 +12,15 @@ only the versions that are newer than what the table holds for their number
   without loss or duplicates.
 
 Every merge reads only the two key columns of the table to decide what is
-new, and writes only the new versions.
+new, and writes only the new versions. Its rows carry an id of the merge: as
+one merge writes a booking number once, a table filled by a single merge is
+read as it is, without looking for the latest versions again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +37,7 @@ class BookingStore:
 
     def _versions(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema_of("bookings")).parquet(self.path)
+            return self.spark.read.schema(f"{schema_of('bookings')}, _merge string").parquet(self.path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -50,11 +54,15 @@ class BookingStore:
                 .filter(F.col("_held_at").isNull() | (F.col("exported_at") > F.col("_held_at")))
                 .drop("_held_at")
             )
-        incoming.select(*BOOKING_COLUMNS).write.mode("append").parquet(self.path)
+        merge_id = F.lit(uuid.uuid4().hex).alias("_merge")
+        incoming.select(*BOOKING_COLUMNS, merge_id).write.mode("append").parquet(self.path)
 
     def current(self) -> DataFrame:
         """The clean bookings: latest version of each booking number."""
         held = self._versions()
         if held is None:
             return self.spark.createDataFrame([], schema_of("bookings"))
+        merges = held.select("_merge").distinct().limit(2).collect()
+        if len(merges) == 1 and merges[0]["_merge"] is not None:  # NULL in tables kept before merges had ids
+            return held.select(*BOOKING_COLUMNS)
         return latest_per_key(held, "booking_number", "exported_at").select(*BOOKING_COLUMNS)

@@ -218,6 +218,40 @@ def test_store_laws_any_order_and_repeats(spark, sf0001):
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
 
 
+def test_store_looks_for_latest_versions_only_after_several_merges(spark):
+    may, june, july = (dt.datetime(2025, month, 1) for month in (5, 6, 7))
+    first = table(spark, "bookings", [
+        {"booking_number": "1", "status": "confirmed", "exported_at": may},
+        {"booking_number": "1", "status": "canceled", "exported_at": june},
+        {"booking_number": "1", "status": "canceled", "exported_at": june},
+        {"booking_number": "2", "exported_at": june},
+        {"booking_number": None, "status": "kept", "exported_at": june},
+    ])
+    second = table(spark, "bookings", [
+        {"booking_number": "1", "status": "late", "exported_at": may},
+        {"booking_number": "2", "status": "paid", "exported_at": july},
+    ])
+
+    def shuffles(df):
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+    def content(df):
+        return {(r.booking_number, r.status, r.exported_at) for r in df.collect()}, df.count()
+
+    store = BookingStore(spark, new_run_dir(spark, "test_store"))
+    store.merge(first)
+    once = {("1", "canceled", june), ("2", None, june), (None, "kept", june)}
+    assert not shuffles(store.current()) and content(store.current()) == (once, 3)
+    store.merge(second)
+    twice = {("1", "canceled", june), ("2", "paid", july), (None, "kept", june)}
+    assert shuffles(store.current()) and content(store.current()) == (twice, 3)
+
+    # A table whose files have no merge ids may hold several versions of a booking.
+    older = BookingStore(spark, new_run_dir(spark, "test_store"))
+    first.write.parquet(older.path)
+    assert content(older.current()) == (once, 3)
+
+
 def _bookings_with_planted_signal(spark, n=4000):
     """Made-up bookings: those entered more than 60 days ahead cancel 70% of the
     time, others 5% (a fixed pseudo-random pattern), so a model has something to learn."""
