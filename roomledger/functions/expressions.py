@@ -105,6 +105,17 @@ def sum_or_zero(c: Column, type_: str = "decimal(20,2)") -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast(type_)).cast(type_)
 
 
+def sum_in_cents(c: Column | str) -> Column:
+    """Exact sum of a ``decimal(10,2)`` amount, added up as whole cents.
+
+    While rows are shuffled, a sum of cents takes 8 bytes in each, a sum of decimals
+    32. That counts where groups are nearly as many as rows.
+    """
+    amount = F.col(c) if isinstance(c, str) else c
+    cents = F.sum((amount * F.lit(100)).cast("bigint"))
+    return (cents.cast("decimal(20,0)") * dec("0.01")).cast("decimal(20,2)")
+
+
 def row_digest(columns: Sequence[str]) -> Column:
     """16 bytes that stand for the values of ``columns``: the first half of a SHA-256 hash.
 

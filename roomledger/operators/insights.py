@@ -16,6 +16,7 @@ from roomledger.functions.expressions import (
     is_live,
     month_start,
     ratio,
+    sum_in_cents,
     sum_or_zero,
     trim_spaces,
     wall_clock_micros,
@@ -176,13 +177,14 @@ def transaction_baskets(assigned_sales: DataFrame) -> DataFrame:
     """One row per till transaction: lines, items, totals, time, device and sites.
 
     A transaction has few lines, so its distinct items and sites are gathered
-    as small sets in the same pass as the sums.
+    as small sets in the same pass as the sums. Nearly as many rows are shuffled
+    as there are transactions, so the sums are kept narrow.
     """
     return assigned_sales.groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.size(F.collect_set("item")).cast("bigint").alias("n_items"),
-        F.sum("gross_sales").cast(MONEY_SUM).alias("gross"),
-        F.sum("corrected_total_net").cast(MONEY_SUM).alias("corrected"),
+        sum_in_cents("gross_sales").alias("gross"),
+        sum_in_cents("corrected_total_net").alias("corrected"),
         F.min("date").alias("first_time"),
         F.min("device_id").alias("device_id"),
         F.size(F.collect_set("location")).cast("bigint").alias("n_locations"),

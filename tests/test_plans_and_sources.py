@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal as D
 
@@ -49,6 +50,12 @@ def test_key_check_shuffles_digests_instead_of_whole_rows(spark, sf0001):
     assert shuffled and not any("notes" in keys.split("\n")[0] for keys in shuffled)
 
 
+def test_baskets_shuffle_sums_of_cents(spark, sf0001):
+    plan = _plan(jobs.transaction_baskets(spark, sf0001))
+    for amount in ("gross_sales", "corrected_total_net"):
+        assert re.search(rf"partial_sum\(cast\(\({amount}#\d+ \* 100\) as bigint\)\)", plan), amount
+
+
 def test_kept_tables_are_found_by_name(spark, sf0001):
     for job, name in ((jobs.clean_bookings, "clean_bookings"), (jobs.build_room_lookup, "room_lookup")):
         assert job(spark, sf0001).count() == spark.table(name).count() > 0

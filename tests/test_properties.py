@@ -10,7 +10,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from roomledger.operators import approx, cleaning, identity, reconcile, reports, revenue, risk
+from roomledger.operators import approx, cleaning, identity, insights, reconcile, reports, revenue, risk
 from roomledger.plans import jobs
 from roomledger.plans.context import VenueData
 from roomledger.plans.store import BookingStore
@@ -51,6 +51,18 @@ def test_latest_export_wins_and_repeats_collapse(spark):
     assert [tuple(r) for r in v] == [("7", 3, 2, 2)]
 
 
+def test_basket_sums_are_exact(spark):
+    most = D("99999999.99")
+    lines = [("a", most, most), ("a", most, D("-0.01")), ("a", D("0.01"), None), ("b", D("-0.05"), D("0.00")),
+             ("b", D("-1.10"), D("0.00")), ("c", None, None), ("c", None, None)]
+    sales = table(spark, "on_site_payments", [{"transaction_id": t, "gross_sales": gross, "net_sales": net} for t, gross, net in lines])
+    assigned = sales.selectExpr("*", "net_sales corrected_total_net", "false is_mapped", "cast(null as string) location")
+    baskets = insights.transaction_baskets(assigned)
+    assert {"gross": "decimal(20,2)", "corrected": "decimal(20,2)"}.items() <= dict(baskets.dtypes).items()
+    assert {r.transaction_id: (r.n_lines, r.gross, r.corrected) for r in baskets.collect()} == {
+        "a": (3, D("199999999.99"), D("99999999.98")), "b": (2, D("-1.15"), D("0.00")), "c": (2, None, None)}
+
+
 def test_key_check_compares_whole_rows(spark):
     first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 0, 0, 1)
     rows = [
